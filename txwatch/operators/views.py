@@ -22,7 +22,9 @@ from txwatch.functions.timebuckets import bucket_index
 from txwatch.operators.metrics import flatten_window
 from txwatch.operators.scoring import enrich_lifetime
 
-LEG_ORDER = [F.col("ingested_at").desc(), F.col("tx_id").asc_nulls_first(), F.col("direction").asc()]
+def leg_order() -> list[Column]:
+    """Newest legs first; ties by tx_id (NULL first), then direction."""
+    return [F.col("ingested_at").desc(), F.col("tx_id").asc_nulls_first(), F.col("direction").asc()]
 
 
 def _ts(value: dt.datetime | Column) -> Column:
@@ -54,7 +56,7 @@ def activity_fallback(recent: DataFrame, as_of: dt.datetime,
     to a one-row probe of the slice, so they vanish whenever it has rows.
     """
     live = trailing_activity(recent, as_of, horizon_seconds)
-    newest = _top_n(loaded_as_of(recent, as_of), LEG_ORDER, n)
+    newest = _top_n(loaded_as_of(recent, as_of), leg_order(), n)
     probe = live.select(F.lit(1).alias("_any")).limit(1)
     fallback = newest.withColumn("_any", F.lit(1)).join(F.broadcast(probe), "_any", "left_anti").drop("_any")
     return live.unionByName(fallback)
@@ -150,8 +152,8 @@ def top_users_by_volume(slice_: DataFrame, k: int = config.TOP_USERS) -> DataFra
 
 def activity_feed(slice_: DataFrame, n: int = config.FEED_LEGS) -> DataFrame:
     """The n newest legs of the slice, unscored."""
-    top = _top_n(slice_, LEG_ORDER, n)
-    return _positions(top, LEG_ORDER).select(
+    top = _top_n(slice_, leg_order(), n)
+    return _positions(top, leg_order()).select(
         "position", "ingested_at", "event_time", "user_id", "direction", "counterparty", "amount", "tx_id"
     )
 
@@ -161,13 +163,13 @@ def scored_feed(recent: DataFrame, snapshot: DataFrame, as_of: dt.datetime,
                 high: float = config.HIGH_SCORE, elevated: float = config.ELEVATED_SCORE) -> DataFrame:
     """The n newest legs of the last active users, scored against stored lifetime averages."""
     legs = active_user_legs(recent, as_of, users)
-    top = _top_n(legs, LEG_ORDER, n)
+    top = _top_n(legs, leg_order(), n)
     enriched = enrich_lifetime(top, snapshot)
     score = scoring.anomaly_score(F.col("amount"), F.col("lifetime_avg_amount"))
     scored = enriched.withColumn("anomaly_score", score).withColumn(
         "severity", scoring.severity(F.col("anomaly_score"), high, elevated)
     )
-    return _positions(scored, LEG_ORDER).select(
+    return _positions(scored, leg_order()).select(
         "position", "user_id", "direction", "counterparty", "amount", "event_time", "tx_id",
         "ingested_at", "lifetime_avg_amount", "anomaly_score", "severity",
     )
