@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch import schemas
 
 
+def iso_utc(ts: Column) -> Column:
+    """ISO-8601 UTC text of a timestamp; a fraction of a second is written only when present,
+    so that parsing the text gives back the same instant."""
+    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    fraction = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    return F.when(F.unix_micros(ts) % 1_000_000 == 0, whole).otherwise(fraction)
+
+
 def encode_messages(transfers: DataFrame) -> DataFrame:
     """(tx_id, key, value): ten-field JSON per transfer, amount to 2 places, ISO UTC date.
 
     A NULL tx_id gets a fresh random UUID, and the written id is returned.
+    Dates are written in UTC with a trailing Z (the session time zone must be UTC).
     Rounding is half up (Spark's `round`). The key is the sender id, so
     records of an account keep their order within a topic partition.
     """
@@ -19,7 +28,7 @@ def encode_messages(transfers: DataFrame) -> DataFrame:
     body = F.struct(
         *[F.col(f) for f in ("msg_entity", "app_type", "send_entity", "receive_entity", "send_id", "receive_id")],
         F.round(F.col("amount"), 2).alias("amount"),
-        F.date_format(F.col("event_time"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        iso_utc(F.col("event_time")).alias("date"),
         F.col("tx_type"), F.col("tx_id"),
     )
     return with_id.select(
