@@ -29,10 +29,10 @@ def decode_records(records: DataFrame) -> DataFrame:
     'unparseable', 'bad_time' or 'bad_amount' (the first that applies).
     """
     text = parsing.message_text(F.col("value"))
-    parsed = records.select(
-        "partition", "offset", "timestamp", "value",
-        text.alias("_text"),
-    ).select("*", parsing.parse_message(F.col("_text")).alias("_m"))
+    # The parse is the output of a one-row `inline`, so later filters on parsed fields stay above it:
+    # pushing a filter through a plain projection would inline (and so repeat) the JSON parse.
+    once = F.inline(F.array(F.struct(text.alias("_text"), parsing.parse_message(text).alias("_m"))))
+    parsed = records.select("partition", "offset", "timestamp", "value", once)
     is_object = parsing.is_json_object(F.col("_text"), F.col("_m"))
     fields = [F.when(is_object, F.col("_m").getField(f)).alias(f) for f in schemas.MESSAGE_FIELDS]
     out = parsed.select(

@@ -12,12 +12,15 @@ the panes it covers, which a prefix sum over pane-boundary deltas gives:
   first window and removes it after its last, so a counterparty counts once
   per window however often it occurs.
 
-The deltas are summed per (user, direction, window index), then a running
-sum per (user, direction) yields the figures at every change point; the
-rows between change points are produced by `sequence` + `explode`, locally,
-with no further shuffle. Every shuffled row is a pane or run boundary, so a
-hot account costs at most two rows per pane of the time axis, however many
-legs it holds. Results equal `window()`'s exactly for counts and distinct
+Legs are first reduced to one row per (user, direction, counterparty,
+pane); each such row carries its count and total deltas, and lag/lead over
+the counterparty's panes mark where its runs begin and end. The deltas are
+summed per (user, direction, window index), then a running sum per (user,
+direction) yields the figures at every change point; the rows between
+change points are produced by `sequence` + `explode`, locally, with no
+further shuffle. The input is read once, every aggregate is partial before
+its shuffle, and a hot account costs at most two rows per pane of the time
+axis in the final running sum, however many legs it holds. Results equal `window()`'s exactly for counts and distinct
 counts; totals are double sums.
 """
 
@@ -40,37 +43,37 @@ def sliding_metrics(legs: DataFrame, spec: config.WindowSpec) -> DataFrame:
     n = spec.panes
     panes = legs.select(*KEYS, "counterparty", "amount", bucket_index(F.col("event_time"), spec.slide_seconds).alias("pane"))
 
-    # Count and total: +figures at the first covering window (pane - n + 1), - after the last (pane + 1).
-    per_pane = panes.groupBy(*KEYS, "pane").agg(F.count(F.lit(1)).alias("cnt"), F.sum("amount").alias("amt"))
-    pane_deltas = per_pane.select(
-        *KEYS,
-        F.explode(F.array(
-            F.struct((F.col("pane") - n + 1).alias("pos"), F.col("cnt").alias("d_cnt"), F.col("amt").alias("d_amt")),
-            F.struct((F.col("pane") + 1).alias("pos"), (-F.col("cnt")).alias("d_cnt"), (-F.col("amt")).alias("d_amt")),
-        )).alias("d"),
-    ).select(*KEYS, "d.pos", "d.d_cnt", "d.d_amt", F.lit(0).cast("long").alias("d_cp"))
+    # Legs reduced to one row per (user, direction, counterparty, pane), partially before the shuffle.
+    fine = panes.groupBy(*KEYS, "counterparty", "pane").agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum("amount").alias("amt")
+    )
 
-    # Distinct counterparties: runs of panes whose coverage overlaps or touches (gap <= n).
-    cp_panes = panes.filter(F.col("counterparty").isNotNull()).select(*KEYS, "counterparty", "pane").distinct()
+    # Per counterparty, panes whose window coverage overlaps or touches (gap <= n) form one run: the
+    # counterparty counts once in every window from (first - n + 1) to (last). lag/lead mark the run ends.
     by_cp = Window.partitionBy(*KEYS, "counterparty").orderBy("pane")
-    runs = (
-        cp_panes.withColumn("_gap", F.col("pane") - F.lag("pane").over(by_cp))
-        .withColumn("_new", F.when(F.col("_gap").isNull() | (F.col("_gap") > n), 1).otherwise(0))
-        .withColumn("_run", F.sum("_new").over(by_cp.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy(*KEYS, "counterparty", "_run")
-        .agg(F.min("pane").alias("first"), F.max("pane").alias("last"))
+    known = F.col("counterparty").isNotNull()
+    prev_gap = F.col("pane") - F.lag("pane").over(by_cp)
+    next_gap = F.lead("pane").over(by_cp) - F.col("pane")
+    marked = fine.select(
+        *KEYS, "pane", "cnt", "amt",
+        F.when(known & (prev_gap.isNull() | (prev_gap > n)), 1).otherwise(0).cast("long").alias("run_start"),
+        F.when(known & (next_gap.isNull() | (next_gap > n)), 1).otherwise(0).cast("long").alias("run_end"),
     )
-    cp_deltas = runs.select(
+
+    # Each row adds its figures at the first window covering its pane and removes them after the last;
+    # run starts and ends do the same for the distinct count.
+    deltas = marked.select(
         *KEYS,
         F.explode(F.array(
-            F.struct((F.col("first") - n + 1).alias("pos"), F.lit(1).cast("long").alias("d_cp")),
-            F.struct((F.col("last") + 1).alias("pos"), F.lit(-1).cast("long").alias("d_cp")),
+            F.struct((F.col("pane") - n + 1).alias("pos"), F.col("cnt").alias("d_cnt"),
+                     F.col("amt").alias("d_amt"), F.col("run_start").alias("d_cp")),
+            F.struct((F.col("pane") + 1).alias("pos"), (-F.col("cnt")).alias("d_cnt"),
+                     (-F.col("amt")).alias("d_amt"), (-F.col("run_end")).alias("d_cp")),
         )).alias("d"),
-    ).select(*KEYS, "d.pos", F.lit(0).cast("long").alias("d_cnt"), F.lit(0.0).alias("d_amt"), "d.d_cp")
+    ).select(*KEYS, "d.pos", "d.d_cnt", "d.d_amt", "d.d_cp")
 
-    # Sum the deltas per window index, then run them per (user, direction). Both steps share one
-    # hash partitioning on (user_id, direction), so the running sum needs no second shuffle.
-    deltas = pane_deltas.unionByName(cp_deltas).repartition(*KEYS)
+    # Deltas summed per window index (partially, before the shuffle), then run per (user, direction):
+    # a key has at most two rows per pane of the time axis here, however many legs it holds.
     points = deltas.groupBy(*KEYS, "pos").agg(
         F.sum("d_cnt").alias("d_cnt"), F.sum("d_amt").alias("d_amt"), F.sum("d_cp").alias("d_cp")
     )

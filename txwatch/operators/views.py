@@ -81,24 +81,27 @@ def activity_kpis(slice_: DataFrame) -> DataFrame:
 def bucket_timeline(df: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
     """Leg count and volume per epoch-aligned bucket, from the first to the last bucket, zeros included.
 
-    Buckets are aggregated first; the dense spine is built from the
-    aggregated range only (min to max bucket), so its size is the span of
-    time divided by the bucket, not the number of legs.
+    Legs are aggregated per bucket first (partial, then final). Each bucket
+    row then fills the empty buckets up to the next non-empty one with
+    zeros, through `lead` and `explode(sequence)`. That window orders the
+    aggregated buckets in one partition: their number is the span of time
+    divided by the bucket, not the number of legs.
     """
     per_bucket = (
         df.select(bucket_index(F.col(time_col), bucket_seconds).alias("b"), "amount")
         .groupBy("b")
         .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("amount").alias("volume"))
     )
-    bounds = per_bucket.agg(F.min("b").alias("lo"), F.max("b").alias("hi"))
-    spine = bounds.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("b"))
-    return (
-        spine.join(per_bucket, "b", "left")
-        .select(
-            F.timestamp_seconds(F.col("b") * bucket_seconds).alias("bucket_start"),
-            F.coalesce(F.col("tx_count"), F.lit(0)).cast("long").alias("tx_count"),
-            F.coalesce(F.col("volume"), F.lit(0.0)).alias("volume"),
-        )
+    with_next = per_bucket.withColumn("_next", F.lead("b").over(Window.orderBy("b")))
+    filled = with_next.select(
+        "tx_count", "volume", "b",
+        F.explode(F.sequence(F.col("b"), F.coalesce(F.col("_next") - 1, F.col("b")))).alias("k"),
+    )
+    is_own = F.col("k") == F.col("b")
+    return filled.select(
+        F.timestamp_seconds(F.col("k") * bucket_seconds).alias("bucket_start"),
+        F.when(is_own, F.col("tx_count")).otherwise(F.lit(0)).cast("long").alias("tx_count"),
+        F.when(is_own, F.col("volume")).otherwise(F.lit(0.0)).alias("volume"),
     )
 
 

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from txwatch import config
 from txwatch.operators import history, ingest, ledger, metrics, scoring, settlement, sliding
-from txwatch.plans.common import latest_event_time, latest_record_time, legs, messages, transfers, write_and_read
+from txwatch.plans.common import (
+    latest_event_time, latest_record_time, legs, messages, stored_legs, transfers, write_and_read, written,
+)
 from txwatch.sources import tables
 from txwatch.storage import new_run_dir
 
@@ -104,7 +106,7 @@ def sliding_metrics_3_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_metrics_all_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all four window tables in one job: one folder per window name, read back as one."""
     out = f"{new_run_dir(spark, 'window_backfill')}/windowed"
-    all_legs = legs(spark, data_dir)
+    all_legs = stored_legs(spark, data_dir)
     parts = [sliding.sliding_metrics(all_legs, spec) for spec in config.WINDOW_SPECS.values()]
     union = parts[0]
     for p in parts[1:]:
@@ -117,7 +119,7 @@ def window_metrics_all_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_window_metrics(spark: SparkSession, data_dir: str, spec: str = "7_days",
                           closed_at: dt.datetime | None = None) -> DataFrame:
     """Windows of `spec` a 10-minute watermark would have closed (default: latest event time - 10 min)."""
-    all_legs = legs(spark, data_dir)
+    all_legs = stored_legs(spark, data_dir)
     if closed_at is None:
         latest = latest_event_time(all_legs)
         if latest is None:
@@ -162,7 +164,7 @@ def incremental_lifetime_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leg scored against its own user's lifetime average in that direction."""
-    all_legs = legs(spark, data_dir)
+    all_legs = stored_legs(spark, data_dir)
     lifetime = metrics.lifetime_metrics(all_legs, dt.datetime(1970, 1, 1), exact=True)
     return scoring.anomaly_scores(all_legs, lifetime)
 
@@ -187,7 +189,8 @@ def peak_hour_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ledger.
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.running_balance(legs(spark, data_dir), tables.accounts(spark, data_dir))
+    """Balances before and after every leg; the legs are written once, as the prefix sum reads them twice."""
+    return ledger.running_balance(stored_legs(spark, data_dir), tables.accounts(spark, data_dir))
 
 
 def insufficient_funds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +204,10 @@ def closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_conservation_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    closing = ledger.closing_balances(legs(spark, data_dir), tables.accounts(spark, data_dir))
-    return ledger.ledger_conservation_check(closing, transfers(spark, data_dir))
+    """Money moves only between accounts; transfers are written once and feed both sides of the check."""
+    valid = written(transfers(spark, data_dir), "transfers")
+    closing = ledger.closing_balances(ingest.transfer_legs(valid), tables.accounts(spark, data_dir))
+    return ledger.ledger_conservation_check(closing, valid)
 
 
 def unfunded_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +219,7 @@ def settle_with_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    all_legs = legs(spark, data_dir)
+    all_legs = stored_legs(spark, data_dir)
     lifetime = metrics.lifetime_metrics(all_legs, dt.datetime(1970, 1, 1), exact=True)
     scored = scoring.anomaly_scores(all_legs, lifetime)
     balances = ledger.running_balance(all_legs, tables.accounts(spark, data_dir))
@@ -241,4 +246,4 @@ def daily_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_report(spark: SparkSession, data_dir: str, spec: str = "3_hours") -> DataFrame:
     """Legs that reach the monitor after the watermark closed some of their `spec` windows."""
-    return history.late_event_report(legs(spark, data_dir), config.window_spec(spec))
+    return history.late_event_report(stored_legs(spark, data_dir), config.window_spec(spec))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txwatch.operators import ingest
 from txwatch.sources import tables
+from txwatch.storage import new_run_dir
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,28 @@ def recent(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.recent_legs(legs(spark, data_dir))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once to a fresh folder of the shared checkpoint folder and read it back.
+
+    Jobs that consume the same derived table in several branches read this
+    copy instead of re-reading and re-parsing the topic in each branch; it
+    also cuts the lineage, so a lost executor costs a re-read, not a re-parse.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legs table, written once for jobs that read it more than once."""
+    return written(legs(spark, data_dir), "legs")
+
+
+def stored_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent-legs table as the monitor stores it, written once for the dashboard views."""
+    return written(recent(spark, data_dir), "recent_legs")
+
+
 def latest_record_time(spark: SparkSession, data_dir: str) -> dt.datetime:
     """The time of the newest topic record: the default 'now' of batch views (one scalar)."""
     row = messages(spark, data_dir).agg(F.max("timestamp").alias("t")).first()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txwatch import config, schemas
 from txwatch.operators import metrics, views
 from txwatch.operators.scoring import enrich_lifetime as enrich
-from txwatch.plans.common import latest_record_time, recent
+from txwatch.plans.common import latest_record_time, stored_recent as recent
 from txwatch.sources import tables
 from txwatch.sources.latest import read_latest_output
 from txwatch.storage import new_run_dir
