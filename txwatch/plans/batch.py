@@ -104,16 +104,18 @@ def sliding_metrics_3_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_metrics_all_specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill all four window tables in one job: one folder per window name, read back as one."""
-    out = f"{new_run_dir(spark, 'window_backfill')}/windowed"
+    """Backfill all four window tables in one job: one table per window name, read back as one result.
+
+    The legs are written once and each spec reads that table, so the topic
+    is parsed once for all four.
+    """
+    out = new_run_dir(spark, "window_backfill")
     all_legs = stored_legs(spark, data_dir)
-    parts = [sliding.sliding_metrics(all_legs, spec) for spec in config.WINDOW_SPECS.values()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    union.write.partitionBy("window_name").parquet(out)
-    cols = sliding.SLIDING_COLUMNS
-    return spark.read.parquet(out).select(*cols)
+    result = None
+    for name, spec in config.WINDOW_SPECS.items():
+        table = write_and_read(sliding.sliding_metrics(all_legs, spec), f"{out}/{name}")
+        result = table if result is None else result.unionByName(table)
+    return result
 
 
 def closed_window_metrics(spark: SparkSession, data_dir: str, spec: str = "7_days",

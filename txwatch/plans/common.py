@@ -12,8 +12,21 @@ from txwatch.sources import tables
 from txwatch.storage import new_run_dir
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer tasks than it has cores.
+
+    A topic archive of few, large, unsplittable files would otherwise be
+    parsed by a handful of tasks; with many files (the usual case at scale)
+    the scan already has enough tasks and nothing is added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.transfer_messages(spark, data_dir)
+    return spread(tables.transfer_messages(spark, data_dir))
 
 
 def transfers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,12 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed remotely)."""
+    """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed remotely).
+
+    Not tracking the total row count avoids a read before every write.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def valid_legs(records: DataFrame) -> DataFrame:
