@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from txwatch.operators import reference_sql
-from txwatch.plans import batch
+from txwatch.plans import batch, dashboard
 
 TABLES = ("transfer_messages", "accounts", "lifetime_snapshots", "window_metrics")
 
@@ -66,7 +66,8 @@ FAST = [n for n in reference_sql.BY_QUERY if not n.startswith(("sliding_metrics_
 @pytest.mark.parametrize("name", FAST)
 def test_query_matches_reference_sql(spark, data_root, name):
     folder = f"{data_root}/odd"
-    spark_rows = getattr(batch, name)(spark, folder).collect()
+    job = getattr(batch, name, None) or getattr(dashboard, name)
+    spark_rows = job(spark, folder).collect()
     duck_rows = _duck(folder, reference_sql.BY_QUERY[name])
     assert len(spark_rows) == len(duck_rows)
     assert _same(_bag(spark_rows), _bag(duck_rows))

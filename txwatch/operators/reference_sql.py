@@ -281,6 +281,141 @@ SLIDING_METRICS_3_WEEKS = _sliding("3_weeks", 21 * 86400, 6 * 3600)
 SLIDING_METRICS_3_MONTHS = _sliding("3_months", 90 * 86400, 86400)
 CLOSED_WINDOW_METRICS = _sliding("7_days", 7 * 86400, 3600, closed=True)
 
+# Dashboard views as of the newest record time, 10-second horizon, default sizes.
+_VIEWS = r"""
+, params AS (SELECT as_of, as_of - INTERVAL 10 SECOND AS since FROM now_
+), loaded AS (
+    SELECT r.* FROM recent r, params p WHERE r.ingested_at <= p.as_of
+), live AS (
+    SELECT r.* FROM recent r, params p WHERE r.ingested_at BETWEEN p.since AND p.as_of
+), newest AS (
+    SELECT * FROM loaded ORDER BY ingested_at DESC, tx_id ASC NULLS FIRST, direction ASC LIMIT 30
+), slice AS (
+    SELECT * FROM live UNION ALL SELECT * FROM newest WHERE NOT EXISTS (SELECT 1 FROM live)
+), users AS (
+    SELECT row_number() OVER (ORDER BY last_seen DESC, user_id)::INTEGER AS position, user_id, last_seen
+    FROM (SELECT user_id, max(ingested_at) AS last_seen FROM loaded WHERE user_id IS NOT NULL GROUP BY user_id)
+    QUALIFY position <= 20
+), snapshot AS (
+    SELECT user_id, direction, lifetime_avg_amount, lifetime_tx_count, lifetime_total_amount,
+        lifetime_distinct_counterparties, timezone('UTC', processed_at) AS processed_at
+    FROM lifetime_snapshots
+    QUALIFY row_number() OVER (PARTITION BY user_id, direction ORDER BY processed_at DESC, batch_id DESC) = 1
+), flat AS (
+    SELECT user_id, direction, avg_amount, tx_count, total_amount, distinct_counterparties, window_name,
+        timezone('UTC', processed_at) AS processed_at,
+        timezone('UTC', "window"."start") AS window_start, timezone('UTC', "window"."end") AS window_end
+    FROM window_metrics
+)
+"""
+
+
+def _view(body: str) -> str:
+    return "WITH " + BASE.strip() + "\n" + _VIEWS.strip() + "\n" + body.strip()
+
+
+TRAILING_ACTIVITY = _view("SELECT * FROM live")
+
+ACTIVITY_FALLBACK = _view("SELECT * FROM slice")
+
+ACTIVITY_KPIS = _view("""
+SELECT count(*) AS legs, count(DISTINCT user_id) AS active_users, coalesce(sum(amount), 0) AS total_amount,
+    coalesce(max(amount), 0) AS max_amount, count(*) FILTER (WHERE direction = 'sent') AS transfer_count,
+    coalesce(sum(amount) FILTER (WHERE direction = 'sent'), 0) AS transfer_volume
+FROM slice
+""")
+
+ACTIVITY_TIMELINE = _view("""
+SELECT make_timestamp(k * 1000000) AS bucket_start, coalesce(b.tx_count, 0) AS tx_count, coalesce(b.volume, 0) AS volume
+FROM (SELECT unnest(generate_series(min(s), max(s))) AS k
+      FROM (SELECT floor(epoch_us(ingested_at) / 1000000)::BIGINT AS s FROM slice) HAVING count(*) > 0) spine
+LEFT JOIN (SELECT floor(epoch_us(ingested_at) / 1000000)::BIGINT AS k, count(*) AS tx_count, sum(amount) AS volume
+           FROM slice GROUP BY 1) b USING (k)
+""")
+
+VOLUME_BY_DIRECTION = _view("SELECT direction, sum(amount) AS volume FROM slice GROUP BY direction")
+
+LAST_ACTIVE_USERS = _view("SELECT * FROM users")
+
+ACTIVE_USER_LEGS = _view("SELECT * FROM loaded WHERE user_id IN (SELECT user_id FROM users)")
+
+ACTIVE_USER_WINDOWS = _view("SELECT * FROM flat WHERE user_id IN (SELECT user_id FROM users)")
+
+TOP_USERS_BY_VOLUME = _view("""
+SELECT row_number() OVER (ORDER BY volume DESC, user_id)::INTEGER AS position, user_id, volume
+FROM (SELECT user_id, sum(amount) AS volume FROM slice WHERE user_id IS NOT NULL GROUP BY user_id)
+QUALIFY position <= 10
+""")
+
+ACTIVITY_FEED = _view("""
+SELECT row_number() OVER (ORDER BY ingested_at DESC, tx_id ASC NULLS FIRST, direction)::INTEGER AS position,
+    ingested_at, event_time, user_id, direction, counterparty, amount, tx_id
+FROM slice QUALIFY position <= 50
+""")
+
+ENRICH_LIFETIME = _view("""
+SELECT r.*, s.lifetime_avg_amount, s.lifetime_tx_count, s.lifetime_total_amount,
+    s.lifetime_distinct_counterparties, s.processed_at
+FROM recent r LEFT JOIN snapshot s ON r.user_id IS NOT DISTINCT FROM s.user_id AND r.direction = s.direction
+""")
+
+SCORED_FEED = _view("""
+SELECT position, user_id, direction, counterparty, amount, event_time, tx_id, ingested_at, lifetime_avg_amount,
+    anomaly_score,
+    CASE WHEN anomaly_score >= 5 THEN 'high' WHEN anomaly_score >= 2 THEN 'elevated' ELSE 'normal' END AS severity
+FROM (
+    SELECT row_number() OVER (ORDER BY l.ingested_at DESC, l.tx_id ASC NULLS FIRST, l.direction)::INTEGER AS position,
+        l.user_id, l.direction, l.counterparty, l.amount, l.event_time, l.tx_id, l.ingested_at,
+        s.lifetime_avg_amount,
+        l.amount / CASE WHEN s.lifetime_avg_amount = 0 THEN 1 ELSE s.lifetime_avg_amount END AS anomaly_score
+    FROM loaded l LEFT JOIN snapshot s ON l.user_id IS NOT DISTINCT FROM s.user_id AND l.direction = s.direction
+    WHERE l.user_id IN (SELECT user_id FROM users)
+    QUALIFY position <= 40)
+""")
+
+WINDOW_PANEL = _view("""
+SELECT window_name, row_number() OVER (PARTITION BY window_name ORDER BY processed_at DESC NULLS LAST,
+        window_end DESC NULLS LAST, user_id ASC NULLS FIRST, direction ASC NULLS FIRST)::INTEGER AS position,
+    user_id, direction, window_start, window_end, avg_amount, tx_count, total_amount, distinct_counterparties,
+    processed_at
+FROM flat WHERE user_id IN (SELECT user_id FROM users)
+QUALIFY position <= 30
+""")
+
+USER_RISK_PROFILE = _with("""
+SELECT t.user_id, t.sent_count, t.sent_total, t.received_count, t.received_total,
+    coalesce(b.high_legs, 0) AS high_legs, coalesce(b.elevated_legs, 0) AS elevated_legs,
+    coalesce(u.unfunded_legs, 0) AS unfunded_legs, u.closing_balance
+FROM (SELECT user_id, count(*) FILTER (WHERE direction = 'sent') AS sent_count,
+        coalesce(sum(amount) FILTER (WHERE direction = 'sent'), 0) AS sent_total,
+        count(*) FILTER (WHERE direction = 'received') AS received_count,
+        coalesce(sum(amount) FILTER (WHERE direction = 'received'), 0) AS received_total
+      FROM legs WHERE user_id IS NOT NULL GROUP BY user_id) t
+LEFT JOIN (SELECT user_id, count(*) FILTER (WHERE severity = 'high') AS high_legs,
+        count(*) FILTER (WHERE severity = 'elevated') AS elevated_legs
+      FROM banded WHERE user_id IS NOT NULL GROUP BY user_id) b USING (user_id)
+LEFT JOIN (SELECT user_id, count(*) FILTER (WHERE direction = 'sent' AND amount > balance_before) AS unfunded_legs,
+        arg_max(balance_after, seq) AS closing_balance
+      FROM balances GROUP BY user_id) u USING (user_id)
+""")
+
+LEDGER_CONSERVATION_CHECK = _with("""
+SELECT opening_total, closing_total, closing_total - opening_total AS net_change, expected_change,
+    abs(closing_total - opening_total - expected_change) <= 0.005 AS balanced
+FROM (SELECT sum(opening_balance) AS opening_total, sum(closing_balance) AS closing_total FROM (
+        SELECT coalesce(o.opening_balance, 0) AS opening_balance,
+            coalesce(o.opening_balance, 0) - coalesce(t.sent_total, 0) + coalesce(t.received_total, 0)
+                AS closing_balance
+        FROM (SELECT user_id FROM opening UNION SELECT user_id FROM legs WHERE user_id IS NOT NULL) u
+        LEFT JOIN opening o USING (user_id)
+        LEFT JOIN (SELECT user_id, sum(amount) FILTER (WHERE direction = 'sent') AS sent_total,
+                sum(amount) FILTER (WHERE direction = 'received') AS received_total
+            FROM legs WHERE user_id IS NOT NULL GROUP BY user_id) t USING (user_id))),
+    (SELECT coalesce(sum(amount) FILTER (WHERE send_id IS NULL AND receive_id IS NOT NULL), 0)
+        - coalesce(sum(amount) FILTER (WHERE receive_id IS NULL AND send_id IS NOT NULL), 0) AS expected_change
+     FROM valid)
+""")
+
 BY_QUERY = {
     "parse_messages": PARSE_MESSAGES,
     "valid_transfers": VALID_TRANSFERS,
@@ -313,4 +448,19 @@ BY_QUERY = {
     "sliding_metrics_3_weeks": SLIDING_METRICS_3_WEEKS,
     "sliding_metrics_3_months": SLIDING_METRICS_3_MONTHS,
     "closed_window_metrics": CLOSED_WINDOW_METRICS,
+    "trailing_activity": TRAILING_ACTIVITY,
+    "activity_fallback": ACTIVITY_FALLBACK,
+    "activity_kpis": ACTIVITY_KPIS,
+    "activity_timeline": ACTIVITY_TIMELINE,
+    "volume_by_direction": VOLUME_BY_DIRECTION,
+    "last_active_users": LAST_ACTIVE_USERS,
+    "active_user_legs": ACTIVE_USER_LEGS,
+    "active_user_windows": ACTIVE_USER_WINDOWS,
+    "top_users_by_volume": TOP_USERS_BY_VOLUME,
+    "activity_feed": ACTIVITY_FEED,
+    "enrich_lifetime": ENRICH_LIFETIME,
+    "scored_feed": SCORED_FEED,
+    "window_panel": WINDOW_PANEL,
+    "user_risk_profile": USER_RISK_PROFILE,
+    "ledger_conservation_check": LEDGER_CONSERVATION_CHECK,
 }
