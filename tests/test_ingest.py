@@ -13,6 +13,7 @@ def _decode(spark, values):
 
 def test_malformed_messages_are_classified(spark):
     good = message("acc_1", "acc_2", 12.5, "2026-05-21T10:00:00Z", "x1")
+    # Deliberately broken and odd messages, made up for this test.
     cases = [
         good,
         '{"send_id": "acc_1", "amount": 3',            # truncated
@@ -96,3 +97,18 @@ def test_duplicate_tx_ids(spark):
     assert rows["d1"]["copies"] == 2 and rows["d1"]["identical"] is True
     assert rows["d2"]["copies"] == 2 and rows["d2"]["identical"] is False
     assert rows["d2"]["first_seen"] == times[2] and rows["d2"]["last_seen"] == times[3]
+
+
+def test_estimated_distinct_counterparties_stay_within_bounds(spark, data_root):
+    from txwatch.operators import metrics
+    from txwatch.plans import common
+
+    legs = common.legs(spark, f"{data_root}/sf0.01")
+    exact = metrics.lifetime_metrics(legs, utc("2026-05-01T00:00:00"), exact=True)
+    approx = metrics.lifetime_metrics(legs, utc("2026-05-01T00:00:00"), exact=False)
+    keys = [exact["user_id"].eqNullSafe(approx["user_id"]), exact["direction"] == approx["direction"]]
+    joined = exact.join(approx, keys)
+    assert joined.count() == exact.count() == approx.count()
+    e, a = exact["lifetime_distinct_counterparties"], approx["lifetime_distinct_counterparties"]
+    assert joined.filter(F.abs(e - a) > F.greatest(F.lit(1.0), 0.15 * e)).count() == 0
+    assert joined.filter(exact["lifetime_tx_count"] != approx["lifetime_tx_count"]).count() == 0

@@ -10,7 +10,6 @@ fresh folder under the shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txwatch import config, schemas
 from txwatch.operators import ingest, metrics

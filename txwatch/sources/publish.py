@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txwatch import schemas
 
 
 def iso_utc(ts: Column) -> Column:
@@ -50,5 +49,3 @@ def write_messages(messages: DataFrame, folder: str | None = None, kafka: dict[s
     else:
         raise ValueError("give a folder or Kafka options")
 
-
-MESSAGE_FIELDS = schemas.MESSAGE_FIELDS

@@ -167,11 +167,6 @@ def await_all(queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
             pending[0].awaitTermination(poll_seconds)
 
 
-def run_until_caught_up(queries: list[StreamingQuery]) -> None:
-    """For available-now runs: block until all queries have read everything and stopped."""
-    await_all(queries)
-
-
 def read_windowed(spark: SparkSession, paths: MonitorPaths, name: str) -> DataFrame:
     return spark.read.schema(schemas.WINDOWED).parquet(paths.windowed(name))
 
