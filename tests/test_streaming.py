@@ -94,8 +94,13 @@ def test_monitor_outputs_equal_batch(spark, data_root, monitor_run):
                                     latest - dt.timedelta(minutes=10))
     streamed = monitor.read_windowed(spark, paths, "3_months")
     assert streamed.count() == closed.count()
-    s = streamed.select("user_id", "direction", F.col("window.start").alias("window_start"), "tx_count")
-    assert s.exceptAll(closed.select("user_id", "direction", "window_start", "tx_count")).count() == 0
+    s = streamed.select("user_id", "direction", F.col("window.start").alias("window_start"), "tx_count",
+                        F.col("distinct_counterparties").alias("estimate"))
+    assert s.drop("estimate").exceptAll(closed.select("user_id", "direction", "window_start", "tx_count")).count() == 0
+    both = s.join(closed, [s["user_id"].eqNullSafe(closed["user_id"]), s["direction"] == closed["direction"],
+                           s["window_start"] == closed["window_start"]])
+    exact = closed["distinct_counterparties"]
+    assert both.filter(F.abs(F.col("estimate") - exact) > F.greatest(F.lit(1.0), 0.15 * exact)).count() == 0
 
 
 def test_restart_without_new_input_adds_nothing(spark, monitor_run):

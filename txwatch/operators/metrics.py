@@ -13,11 +13,23 @@ LIFETIME_COLUMNS = [f.name for f in schemas.LIFETIME.fields]
 KEYS = ["user_id", "direction"]
 
 
+SKETCH_LG_K = 12
+
+
 def distinct_counterparties(counterparty: Column, exact: bool) -> Column:
-    """Distinct non-NULL counterparties: exact, or HyperLogLog++ at 5% relative standard deviation."""
+    """Distinct non-NULL counterparties: exact, or estimated with a bounded-size sketch.
+
+    The estimate uses an Apache DataSketches HLL sketch (lgK = 12): it keeps
+    exact hash lists while a group is small and switches to 4096 registers
+    (about 1.6% relative standard error) only for large groups, so its
+    state never exceeds a few KB per group. Spark's HyperLogLog++
+    (`approx_count_distinct`) at 5% undercounts small groups whenever two
+    values share one of its 512 registers, which breaks a 15%-or-1 error
+    bound on a fraction of a percent of window rows.
+    """
     if exact:
         return F.count_distinct(counterparty)
-    return F.approx_count_distinct(counterparty, 0.05)
+    return F.hll_sketch_estimate(F.hll_sketch_agg(counterparty, SKETCH_LG_K))
 
 
 def lifetime_metrics(legs: DataFrame, as_of: dt.datetime | Column, exact: bool = True) -> DataFrame:
