@@ -114,23 +114,24 @@ def merge_lifetime(
         F.count(F.lit(1)).alias("_n"),
         F.sum("amount").alias("_t"),
         F.count_distinct("counterparty").alias("_d"),
-    )
-    cur = stored.select(*KEYS, "lifetime_tx_count", "lifetime_total_amount", "lifetime_distinct_counterparties",
-                        "processed_at")
-    cond = [cur[k].eqNullSafe(delta[k]) for k in KEYS]
+    ).select(*[F.col(k).alias(f"_new_{k}") for k in KEYS], "_n", "_t", "_d")
+    cur = stored.select(*[F.col(k).alias(f"_old_{k}") for k in KEYS], "lifetime_tx_count",
+                        "lifetime_total_amount", "lifetime_distinct_counterparties", "processed_at")
+    cond = [F.col(f"_old_{k}").eqNullSafe(F.col(f"_new_{k}")) for k in KEYS]
     joined = cur.join(delta, cond, "full_outer")
-    key_cols = [F.coalesce(cur[k], delta[k]).alias(k) for k in KEYS]
-    n = F.coalesce(cur["lifetime_tx_count"], F.lit(0)) + F.coalesce(delta["_n"], F.lit(0))
-    t = F.coalesce(cur["lifetime_total_amount"], F.lit(0.0)) + F.coalesce(delta["_t"], F.lit(0.0))
-    d = F.greatest(F.coalesce(cur["lifetime_distinct_counterparties"], F.lit(0)), F.coalesce(delta["_d"], F.lit(0)))
-    touched = delta["_n"].isNotNull()
+    key_cols = [F.when(F.col("_n").isNotNull(), F.col(f"_new_{k}")).otherwise(F.col(f"_old_{k}")).alias(k)
+                for k in KEYS]
+    n = F.coalesce(F.col("lifetime_tx_count"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))
+    t = F.coalesce(F.col("lifetime_total_amount"), F.lit(0.0)) + F.coalesce(F.col("_t"), F.lit(0.0))
+    d = F.greatest(F.coalesce(F.col("lifetime_distinct_counterparties"), F.lit(0)), F.coalesce(F.col("_d"), F.lit(0)))
+    touched = F.col("_n").isNotNull()
     out = joined.select(
         *key_cols,
         (t / n).alias("lifetime_avg_amount"),
         n.cast("long").alias("lifetime_tx_count"),
         t.alias("lifetime_total_amount"),
         d.cast("long").alias("lifetime_distinct_counterparties"),
-        F.when(touched, stamp).otherwise(cur["processed_at"]).alias("processed_at"),
+        F.when(touched, stamp).otherwise(F.col("processed_at")).alias("processed_at"),
     )
     if batch_id is not None:
         out = out.withColumn("batch_id", F.lit(batch_id).cast("long"))
