@@ -103,6 +103,10 @@ class MonitorPaths:
     def recent(self) -> str:
         return f"{self.root}/output/recent_transactions"
 
+    @property
+    def legs(self) -> str:
+        return f"{self.root}/output/valid_legs"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
@@ -138,13 +142,42 @@ def start_recent_query(legs: DataFrame, paths: MonitorPaths, trigger: Trigger) -
     return trigger.apply(writer).start()
 
 
+def start_leg_query(records: DataFrame, paths: MonitorPaths, trigger: Trigger) -> StreamingQuery:
+    """Parse and validate topic records once, appending valid legs to the legs table."""
+    writer = (
+        valid_legs(records).writeStream.queryName("valid_legs")
+        .outputMode("append").format("parquet")
+        .option("path", paths.legs)
+        .option("checkpointLocation", paths.checkpoint("valid_legs"))
+    )
+    return trigger.apply(writer).start()
+
+
+def leg_stream(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
+    """The legs table as a stream; it reads only batches its writer has committed."""
+    return spark.readStream.schema(schemas.LEG).parquet(paths.legs)
+
+
 def start_monitor(records: DataFrame, paths: MonitorPaths, trigger: Trigger | None = None,
                   delay: str = config.WATERMARK_DELAY) -> list[StreamingQuery]:
-    """Start the window, lifetime and recent-legs queries over one stream of topic records."""
+    """Start the monitor over one stream of topic records.
+
+    One query parses the records and appends valid legs to a legs table; the
+    window, lifetime and recent-legs queries read that table, so each record
+    is parsed once rather than once per output. With an available-now
+    trigger the legs query finishes first and the others then read all of it.
+    """
     trigger = trigger or Trigger()
-    use_rocksdb_state(records.sparkSession)
-    legs = valid_legs(records)
-    queries = [start_window_query(legs, config.window_spec(n), paths, trigger, delay) for n in paths.specs]
+    spark = records.sparkSession
+    use_rocksdb_state(spark)
+    # The consumers need the folder to exist when they start.
+    spark.createDataFrame([], schemas.LEG).write.mode("append").parquet(paths.legs)
+    first = start_leg_query(records, paths, trigger)
+    if trigger.available_now:
+        await_all([first])
+    legs = leg_stream(spark, paths)
+    queries = [first]
+    queries += [start_window_query(legs, config.window_spec(n), paths, trigger, delay) for n in paths.specs]
     queries.append(start_lifetime_query(legs, paths, trigger))
     queries.append(start_recent_query(legs, paths, trigger))
     return queries
