@@ -8,21 +8,28 @@ host. Each run takes a fresh sub-folder so runs never overwrite each other.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; an error if none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of this session.
+
+    A session with a `local` master runs in one process, so a fresh temporary
+    folder serves when none is set; on a cluster a missing setting is an error.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder (for example on HDFS or object storage); "
-            "jobs keep their outputs and checkpoints there"
-        )
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder (for example on HDFS or object storage); "
+                "jobs keep their outputs and checkpoints there"
+            )
+        root = tempfile.mkdtemp(prefix="txwatch-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -37,3 +44,14 @@ def ensure_context_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/txwatch/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once to a fresh folder of the shared checkpoint folder and read it back.
+
+    Later steps read this copy instead of computing the table again; it also
+    cuts the lineage, so a lost executor costs a re-read and nothing more.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
