@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.llm import exact_copies, language, mixing, near_copies, piece_codec, quality, secrets, sharding, simhash
+from txwatch.llm import exact_copies, language, language_model, mixing, near_copies, piece_codec, quality, secrets, sharding, simhash
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +100,14 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near copies: word 5-grams, Jaccard similarity 0.8 or more."""
     return near_copies.near_copy_classes(documents(spark, data_dir))
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every text under a bigram model of those not held out (CRC-32 of the id, modulo 7)."""
+
+    def held_out(doc_id: Column) -> Column:
+        return F.coalesce(F.crc32(doc_id.cast("string")) % 7 == 2, F.lit(False))
+
+    docs = documents(spark, data_dir).select("doc_id", "text", (~held_out(F.col("doc_id"))).alias("train"))
+    scored = language_model.text_scores(docs)
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), *scored.columns[1:])
