@@ -28,6 +28,8 @@ from txwatch.storage import new_run_dir, written
 # The token after each text's last word, which also stands before its first.
 END = np.uint64(0xE2D0_0F7E_87A1_5C3B)
 TRAIN, HELD_BACK, UNSEEN = 0, 1, 2
+# Text of a block; a single longer text is a block of its own.
+BLOCK_BYTES = 3_000_000
 # Context frequencies are grouped by powers of two; the last group holds all above.
 GROUPS = 24
 # Ratios of chances are rounded to an eighth of a power of two for the mixture fit.
@@ -69,7 +71,7 @@ def _block(words: bytes, tokens: bytes) -> Block:
 def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = 0
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, most=BLOCK_BYTES):
             words, starts = word_hashes(pc.ascii_lower(part.column("text").cast(pa.string()).fill_null("")))
             names, word = np.unique(np.insert(words, starts[1:], END), return_inverse=True)
             row = {
@@ -248,7 +250,9 @@ def text_scores(docs: DataFrame, held_back: float = 0.1) -> DataFrame:
         for row in (r for batch in rows for r in batch.itertuples()):
             own = _counts(row)
             group, *chances = _chances(*own[:3], train)
-            mixed = np.stack([*chances, np.full(len(group), equal)], axis=1)
+            mixed = weights[group, 2] * equal
+            for i, chance in enumerate(chances):
+                mixed += weights[group, i] * chance
             starts = np.cumsum(row.lengths) - row.lengths
             yield pd.DataFrame(
                 {
@@ -257,7 +261,7 @@ def text_scores(docs: DataFrame, held_back: float = 0.1) -> DataFrame:
                     "n_known": np.add.reduceat((own.word > 0).astype(int), starts),
                     "train_tokens": train,
                     "base_score": np.add.reduceat(np.log10((own.word + 1) / (train + distinct + 1)), starts),
-                    "score": np.add.reduceat(np.log10((weights[group] * mixed).sum(axis=1)), starts),
+                    "score": np.add.reduceat(np.log10(mixed), starts),
                 }
             )
 
