@@ -18,7 +18,7 @@ SPACE = "▁"
 # White space and the word after it. No piece holds a space after another character, so no merge crosses such a cut.
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Encoded chunks that a Python worker remembers.
-MEMORY = 400_000
+MEMORY = 800_000
 
 
 def model_path(name: str = "piece_bpe_32k.model") -> str:
@@ -82,8 +82,7 @@ class Codec:
         """Encode chunks that aren't known yet and check them against the library."""
         new = [c for c in chunks if c not in self.known]
         if len(self.known) + len(new) > MEMORY:
-            self.known.clear()
-            new = list(chunks)
+            self.known = {c: self.known[c] for c in chunks if c in self.known}  # the frequent ones, mostly
         checked = self.library.encode([c[1:] for c in new], num_threads=1)  # it puts the first space back
         for chunk, expected in zip(new, checked, strict=True):
             ids = self.merge(chunk)
