@@ -38,13 +38,17 @@ NEVER = -10_000
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Bytes by significance, so that zero bytes of small numbers lie together and compress."""
-    return np.ascontiguousarray(values.view("u1").reshape(-1, values.itemsize).T).tobytes()
+    """Non-negative numbers byte by byte, least significant first, without the bytes that are zero in all of them."""
+    size = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = values.view("u1").reshape(-1, values.itemsize)[:, :size]
+    return bytes([size]) + np.ascontiguousarray(planes.T).tobytes()
 
 
 def _unpacked(data: bytes, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(size, -1).T).view(kind).ravel()
+    planes = np.frombuffer(data, "u1", offset=1).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], np.dtype(kind).itemsize), "u1")
+    values[:, : data[0]] = planes.T
+    return values.view(kind).ravel()
 
 
 def _ascending(keys: np.ndarray) -> bytes:
