@@ -13,11 +13,15 @@ def without_white_space(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
 
 
-def _with_groups(docs: DataFrame, salts: int) -> DataFrame:
-    """Replace `text` by its length `chars`, and add `digest`, `keep_id`, `group_size` and `kept`."""
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add the text's length `chars`, its `content` without white space, and two hashes of that."""
     length = F.char_length(F.coalesce("text", F.lit("")))
     keyed = docs.withColumn("chars", length).withColumn("content", without_white_space(F.col("text")))
-    keyed = keyed.withColumn("digest", F.sha2("content", 256)).withColumn("check", F.xxhash64("content"))
+    return keyed.withColumn("digest", F.sha2("content", 256)).withColumn("check", F.xxhash64("content"))
+
+
+def _groups(keyed: DataFrame, salts: int) -> DataFrame:
+    """One row for each group of equal contents: `digest`, `check`, `keep_id` and `group_size`."""
     # Longer texts, then smaller ids, rank higher; one number keeps the aggregate on fixed-width buffers.
     steps = F.lit(str(2**64)).cast("decimal(20,0)")
     place = F.coalesce("doc_id", F.lit(2**63 - 1)).cast("decimal(19,0)")
@@ -29,10 +33,7 @@ def _with_groups(docs: DataFrame, salts: int) -> DataFrame:
         .agg(F.max_by("doc_id", "rank").alias("keep_id"), F.max("rank").alias("rank"), F.count("*").alias("n"))
     )
     groups = by_salt.groupBy(*group).agg(F.max_by("keep_id", "rank").alias("keep_id"), F.sum("n").alias("group_size"))
-    grouped = keyed.drop("text", "content").join(groups.drop("content"), ["digest", "check"]).drop("check")
-    # Repeated rows share id and text; one of them stays.
-    repeated = Window.partitionBy("doc_id", "digest").orderBy(F.desc("chars"))
-    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(repeated) == 1))
+    return groups.drop("content")
 
 
 def copy_groups(docs: DataFrame, salts: int = 64) -> DataFrame:
@@ -49,10 +50,28 @@ def copy_groups(docs: DataFrame, salts: int = 64) -> DataFrame:
     digest. Documents then find their group by the digest and a second hash,
     without moving their texts.
     """
-    return _with_groups(docs.select("doc_id", "text"), salts).select("doc_id", "keep_id", "group_size", "kept", "digest")
+    keyed = _keyed(docs.select("doc_id", "text"))
+    grouped = keyed.drop("text", "content").join(_groups(keyed, salts), ["digest", "check"])
+    # Repeated rows share id and text; one of them stays.
+    turn = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy(F.desc("chars")))
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (turn == 1)
+    return grouped.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
 
 def distinct_documents(docs: DataFrame, salts: int = 64) -> DataFrame:
-    """The documents that stay, one of each group of `copy_groups`, with all columns of `docs`."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return _with_groups(rows, salts).filter("kept").select("row.*")
+    """The documents that stay, one of each group of `copy_groups`, with all columns of `docs`.
+
+    Rows meet their group by digest and id together, so the copies of a large
+    group spread over all tasks, and texts move once.
+    """
+    keyed = _keyed(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    stays = _groups(keyed, salts).select("digest", "check", _id_key("keep_id").alias("id"))
+    match = ["digest", "check", "id"]
+    kept = keyed.select("digest", "check", _id_key("doc_id").alias("id"), "chars", "row").join(stays, match, "left_semi")
+    turn = F.row_number().over(Window.partitionBy(*match).orderBy(F.desc("chars")))  # repeated rows share all three
+    return kept.withColumn("turn", turn).filter("turn = 1").select("row.*")
+
+
+def _id_key(name: str) -> Column:
+    """An id as text, which a null id has too, so that null ids match each other."""
+    return F.coalesce(F.col(name).cast("string"), F.lit("null"))
