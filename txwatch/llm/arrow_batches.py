@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 # Text handled at once; a single longer text is a slice of its own.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -112,7 +112,7 @@ def _compare(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     order = np.argsort(gram, kind="stable")
     owner, gram = owner[order], gram[order]
     common = np.zeros((len(sets), len(sets)), "float32")
-    width = max(1, 16_000_000 // len(sets))
+    width = max(1, 4_000_000 // len(sets))
     for low in range(0, int(gram[-1]) + 1 if len(gram) else 0, width):
         a, b = np.searchsorted(gram, [low, low + width])
         held = np.zeros((len(sets), min(width, int(gram[b - 1]) - low + 1)), "float32")
