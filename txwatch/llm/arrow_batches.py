@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -12,6 +13,14 @@ from pyspark.sql import DataFrame
 SLICE_BYTES = 3_000_000
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as later stages reuse this worker and share its machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of each slice hold about `most` bytes at most."""
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
@@ -36,10 +45,12 @@ def map_texts(
     full = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), schema])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             for part in slices(batch):
                 columns = {f.name: part.column(f.name) for f in kept}
                 columns |= add(part.column("text").cast(pa.string()).fill_null(""))
                 yield pa.RecordBatch.from_pydict(columns)
+        release_memory()
 
     return docs.mapInArrow(run, full)

@@ -18,7 +18,7 @@ from txwatch.storage import written
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Members of a bucket that one task compares with as many others, by number and by bytes of n-grams.
-BLOCK_ROWS, BLOCK_BYTES = 2_048, 64_000_000
+BLOCK_ROWS, BLOCK_BYTES = 2_048, 8_000_000
 # So many document keys at most are sent to every task; more are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 

@@ -18,7 +18,7 @@ SPACE = "▁"
 # White space and the word after it. No piece holds a space after another character, so no merge crosses such a cut.
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Encoded chunks that a Python worker remembers.
-MEMORY = 800_000
+MEMORY = 600_000
 
 
 def model_path(name: str = "piece_bpe_32k.model") -> str:
