@@ -86,7 +86,9 @@ class Codec:
         checked = self.library.encode([c[1:] for c in new], num_threads=1)  # it puts the first space back
         for chunk, expected in zip(new, checked, strict=True):
             ids = self.merge(chunk)
-            self.known[chunk] = np.array(ids if ids == expected else expected, "int32").tobytes()
+            if chunk != SPACE and ids != expected:  # the library makes nothing of an empty text
+                ids = expected
+            self.known[chunk] = np.array(ids, "int32").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
