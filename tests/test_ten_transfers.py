@@ -5,9 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import utc
-from txwatch import config
-from txwatch.operators import ingest, ledger, metrics, scoring, sliding, views
+from tests.conftest import message, records, utc
+from txwatch import config, schemas
+from txwatch.operators import ingest, ledger, metrics, scoring, settlement, sliding, views
 
 AS_OF = utc("2026-05-21T10:05:00")
 
@@ -173,3 +173,18 @@ def test_window_panel_and_current_rows(spark):
     assert len(cur) == 1 and cur[0]["total_amount"] == 2.0
     panel = views.window_panel(flat, n=3).orderBy("position").collect()
     assert [r["total_amount"] for r in panel] == [9.0, 2.0, 2.0]
+
+
+def test_amount_equal_to_the_balance_is_funded(spark):
+    # 0.3 - 0.1 is slightly less than 0.2 in binary fractions.
+    values = [message("payer", "shop", a, f"2026-05-21T10:00:0{i}Z", f"e{i}") for i, a in enumerate([0.1, 0.2])]
+    transfers = ingest.valid_transfers(records(spark, values))
+    accounts = spark.createDataFrame([("payer", "bank_x", 0.3)], schemas.ACCOUNTS)
+    balances = ledger.running_balance(ingest.transfer_legs(transfers), accounts)
+    assert ledger.insufficient_funds(balances).count() == 0
+    assert settlement.settle_with_rejections(transfers, accounts).filter("posted").count() == 2
+
+
+def test_date_with_a_line_break_is_no_date(spark):
+    parsed = ingest.parse_messages(records(spark, [message("a", "b", 1.0, "2026-05-21T10:00:00Z\n", "n1")]))
+    assert parsed.first()["event_time"] is None

@@ -18,8 +18,8 @@ _PARSE_SCHEMA = T.StructType(list(schemas.MESSAGE.fields) + [T.StructField(CORRU
 
 # Accepted `date` texts: an ISO date-time with optional fraction and a zone
 # (Z or +hh:mm / -hh:mm), or a bare ISO date meaning midnight UTC.
-DATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
-DATE_ONLY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+DATE_ONLY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def message_text(value: Column) -> Column:
@@ -33,7 +33,7 @@ def parse_message(text: Column) -> Column:
     Fields of a member with the wrong type come back NULL while the others
     are kept; the marker is set for those records and for malformed text.
     """
-    return F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    return F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"})
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:

@@ -12,7 +12,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table `name` from `data_dir` with its declared schema."""
+    """Read table `name` from `data_dir` with its declared schema.
+
+    All times of the tables are UTC, so the session's time zone is set to it.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
