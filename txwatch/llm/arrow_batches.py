@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import ctypes
+import functools
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +15,12 @@ from pyspark.sql import DataFrame
 SLICE_BYTES = 3_000_000
 
 
+@functools.lru_cache(maxsize=1)
+def built(build: Callable[..., Any], *parts: Any) -> Any:
+    """What `build` makes of `parts`, kept between tasks; a worker that turns to another job drops the last one's."""
+    return build(*parts)
+
+
 def release_memory() -> None:
     """Give freed memory back to the system, as later stages reuse this worker and share its machine."""
     pa.default_memory_pool().release_unused()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -14,7 +13,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.llm.arrow_batches import map_texts
+from txwatch.llm.arrow_batches import built, map_texts
 from txwatch.llm.piece_codec import SPACE, model_path
 from txwatch.storage import written
 
@@ -90,11 +89,6 @@ class Pieces:
         return width, arcs, np.count_nonzero(points, axis=1)
 
 
-@functools.lru_cache(maxsize=1)
-def finder(pieces: tuple[str, ...]) -> Pieces:
-    return Pieces(pieces)
-
-
 def _forward(found: tuple, chances: np.ndarray) -> np.ndarray:
     """Summed chance of all segmentations up to each place, for each word and language."""
     width, arcs, lengths = found
@@ -115,7 +109,7 @@ def word_scores(words: list[str], pieces: tuple[str, ...], chances: np.ndarray)
     parts.sort(key=lambda x: len(x[1]))
     for k in range(0, len(parts), 20_000):
         some = parts[k : k + 20_000]
-        found = finder(pieces).arcs([p for _, p in some])
+        found = built(Pieces, pieces).arcs([p for _, p in some])
         sums = _forward(found, chances)[found[2], np.arange(len(some))]
         np.add.at(total, [i for i, _ in some], np.log(sums))
     return total
@@ -125,7 +119,7 @@ def _piece_counts(words: list[str], counts: np.ndarray, pieces: tuple[str, ...],
     """Expected uses of each piece in each language (forward and backward sums)."""
     uses = np.zeros_like(chances)
     for k in range(0, len(words), 20_000):
-        found = finder(pieces).arcs([(SPACE + w)[:STRETCH] for w in words[k : k + 20_000]])
+        found = built(Pieces, pieces).arcs([(SPACE + w)[:STRETCH] for w in words[k : k + 20_000]])
         width, arcs, lengths = found
         ahead, n = _forward(found, chances), np.arange(len(lengths))
         back = np.zeros_like(ahead)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import heapq
 import os
 import re
@@ -12,11 +11,11 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from txwatch.llm.arrow_batches import map_texts
+from txwatch.llm.arrow_batches import built, map_texts
 
 SPACE = "▁"
 # White space and the word after it. No piece holds a space after another character, so no merge crosses such a cut.
-CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
+CHUNK = re.compile(" +[^ ]*")
 # Encoded chunks that a Python worker remembers.
 MEMORY = 600_000
 
@@ -83,15 +82,17 @@ class Codec:
         new = [c for c in chunks if c not in self.known]
         if len(self.known) + len(new) > MEMORY:
             self.known = {c: self.known[c] for c in chunks if c in self.known}  # the frequent ones, mostly
-        checked = self.library.encode([c[1:] for c in new], num_threads=1)  # it puts the first space back
-        for chunk, expected in zip(new, checked, strict=True):
-            ids = self.merge(chunk)
-            if chunk != SPACE and ids != expected:  # the library makes nothing of an empty text
+        marked = [c.replace(" ", SPACE) for c in new]
+        checked = self.library.encode([c[1:] for c in marked], num_threads=1)  # it puts the first space back
+        for chunk, symbols, expected in zip(new, marked, checked, strict=True):
+            ids = self.merge(symbols)
+            if chunk != " " and ids != expected:  # the library makes nothing of an empty text
                 ids = expected
             self.known[chunk] = np.array(ids, "int32").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        # Plain spaces keep ASCII texts at one byte a character.
+        cut = [CHUNK.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         self.learn({c for chunks in cut for c in chunks})
         return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), "int32") for chunks in cut]
 
@@ -99,12 +100,6 @@ class Codec:
         return self.library.decode([x.tolist() for x in ids], num_threads=1) if ids else []
 
 
-@functools.lru_cache(maxsize=1)
-def codec(model: bytes) -> Codec:
-    """One codec for each Python worker, kept between tasks."""
-    return Codec(model)
-
-
 def encoded(docs: DataFrame, model_file: str | None = None, keep_text: bool = False) -> DataFrame:
     """Add `ids` (array of int) and `decoded` to documents with `text`.
 
@@ -116,7 +111,7 @@ def encoded(docs: DataFrame, model_file: str | None = None, keep_text: bool = Fa
         model = f.read()
 
     def add(texts: pa.Array) -> dict[str, pa.Array]:
-        own = codec(model)
+        own = built(Codec, model)
         ids = own.encode(texts.to_pylist())
         ends = np.cumsum([0, *map(len, ids)]).astype("int32")
         values = np.concatenate([np.empty(0, "int32"), *ids])
