@@ -14,7 +14,12 @@ from txwatch import schemas
 
 CORRUPT_FIELD = "_malformed"
 
-_PARSE_SCHEMA = T.StructType(list(schemas.MESSAGE.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
+# A text is parsed as the first member of an outer object. A second member after it proves that the text
+# was one whole value: anything that follows the value spoils the outer object or its second member.
+_END = "end"
+_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"}
+# Spellings of infinity that the JSON reader takes but the message format does not.
+FOREIGN_INFINITIES = ("INF", "+INF", "-INF", "+Infinity")
 
 # Accepted `date` texts: an ISO date-time with optional fraction and a zone
 # (Z or +hh:mm / -hh:mm), or a bare ISO date meaning midnight UTC.
@@ -27,30 +32,52 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _enclosed(text: Column) -> Column:
+    return F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":1}}'))
+
+
+def _read_as(text: Column, value_type: T.DataType) -> Column:
+    """The text as `value` of the given type, with `end` = 1 if it was one whole JSON value."""
+    fields = [("value", value_type), (_END, T.IntegerType()), (CORRUPT_FIELD, T.StringType())]
+    return F.from_json(_enclosed(text), T.StructType([T.StructField(*f) for f in fields]), _OPTIONS)
+
+
 def parse_message(text: Column) -> Column:
-    """Parse JSON text into the ten message fields plus a malformed-record marker.
+    """Parse JSON text: `value` has the ten message fields; the rest tells whether the text was well formed.
 
     Fields of a member with the wrong type come back NULL while the others
     are kept; the marker is set for those records and for malformed text.
     """
-    return F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"})
+    return _read_as(text, schemas.MESSAGE)
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is a well-formed JSON object.
+    """True when the text is one well-formed JSON object and nothing else.
 
-    A clean parse proves it; when the parser flagged the record, the object
-    may still be well formed with a member of the wrong type, which
-    `json_object_keys` tells apart from broken text, arrays and scalars.
+    A parse without a marker proves it. Otherwise the object may still be well
+    formed with a member of the wrong type, so the text is read once more as a
+    plain copy, which has no types to fail. Text with a comma after a closing
+    brace could add members to the outer object, so those are counted.
     """
-    clean = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
+
+    def whole(read: Column) -> Column:
+        return read.getField(CORRUPT_FIELD).isNull() & read.getField(_END).eqNullSafe(F.lit(1))
+
+    members = F.json_object_keys(_enclosed(text))
     return (
-        F.when(text.isNull(), F.lit(False))
-        .when(clean, F.lit(True))
-        .otherwise(F.json_object_keys(text).isNotNull())
+        F.when(text.isNull() | ~text.rlike(r"^\s*\{"), F.lit(False))
+        .when(text.rlike(r"\}\s*,") & ~members.eqNullSafe(F.array(F.lit("value"), F.lit(_END))), F.lit(False))
+        .when(whole(parsed), F.lit(True))
+        .otherwise(whole(_read_as(text, T.StringType())))
     )
 
 
+def message_amount(text: Column, amount: Column) -> Column:
+    """The parsed amount, or NULL for a text that spells infinity in another way than the format does."""
+    foreign = (F.abs(amount) == float("inf")) & F.get_json_object(text, "$.amount").isin(*FOREIGN_INFINITIES)
+    return F.when(~F.coalesce(foreign, F.lit(False)), amount)
+
+
 def event_time(date: Column) -> Column:
     """Parse the `date` text to a UTC timestamp; anything else gives NULL, never an error."""
     return (

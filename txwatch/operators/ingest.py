@@ -34,7 +34,9 @@ def decode_records(records: DataFrame) -> DataFrame:
     once = F.inline(F.array(F.struct(text.alias("_text"), parsing.parse_message(text).alias("_m"))))
     parsed = records.select("partition", "offset", "timestamp", "value", once)
     is_object = parsing.is_json_object(F.col("_text"), F.col("_m"))
-    fields = [F.when(is_object, F.col("_m").getField(f)).alias(f) for f in schemas.MESSAGE_FIELDS]
+    member = {f: F.col("_m").getField("value").getField(f) for f in schemas.MESSAGE_FIELDS}
+    member["amount"] = parsing.message_amount(F.col("_text"), member["amount"])
+    fields = [F.when(is_object, m).alias(f) for f, m in member.items()]
     out = parsed.select(
         "partition", "offset", "timestamp", "value", is_object.alias("_is_object"), *fields,
     ).withColumn("kafka_ts", F.col("timestamp")).withColumn("event_time", parsing.event_time(F.col("date")))
@@ -68,14 +70,9 @@ def rejected_messages(records: DataFrame) -> DataFrame:
 
 def message_quality_report(records: DataFrame) -> DataFrame:
     """Record counts per validation outcome, always all four outcomes."""
-    counts = decode_records(records).groupBy("outcome").agg(F.count(F.lit(1)).alias("records"))
-    spark = records.sparkSession
-    all_outcomes = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
-    return (
-        F.broadcast(all_outcomes)
-        .join(counts, "outcome", "left")
-        .select("outcome", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"))
-    )
+    decoded = decode_records(records).select("outcome")
+    counts = decoded.agg(*(F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES))
+    return counts.unpivot([], list(OUTCOMES), "outcome", "records")
 
 
 def _leg(user: str, direction: str, counterparty: str) -> Column:
