@@ -7,17 +7,17 @@ stored outputs describe.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch import schemas
 from txwatch.operators import metrics, views
 from txwatch.operators.scoring import enrich_lifetime as enrich
 from txwatch.plans.common import latest_record_time, stored_recent as recent
 from txwatch.sources import tables
-from txwatch.sources.latest import read_latest_output
 from txwatch.storage import new_run_dir
+from txwatch.streaming import monitor
 
 
 def _as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | None) -> dt.datetime:
@@ -103,13 +103,15 @@ def dashboard_views(recent_df: DataFrame, snapshot: DataFrame, windowed: DataFra
     }
 
 
-def refresh_from_outputs(spark: SparkSession, recent_dir: str, lifetime_dir: str, windowed_dir: str,
-                         as_of: dt.datetime, out_dir: str) -> DataFrame:
-    """One refresh from a monitor's output folders; writes each view and returns (view, rows)."""
-    recent_df = read_latest_output(spark, recent_dir, schemas.RECENT)
-    snapshot = read_latest_output(spark, lifetime_dir, schemas.LIFETIME)
-    windowed = read_latest_output(spark, windowed_dir, schemas.WINDOWED)
-    return write_views(spark, dashboard_views(recent_df, snapshot, windowed, as_of), out_dir)
+def refresh_from_outputs(spark: SparkSession, paths: monitor.MonitorPaths, as_of: dt.datetime, out_dir: str) -> DataFrame:
+    """One refresh from a monitor's own outputs; writes each view and returns (view, rows).
+
+    Takes the newest lifetime snapshot and the window tables of all the
+    monitor's window specs.
+    """
+    windowed = reduce(DataFrame.unionByName, (monitor.read_windowed(spark, paths, name) for name in paths.specs))
+    named = dashboard_views(monitor.read_recent(spark, paths), monitor.read_lifetime(spark, paths), windowed, as_of)
+    return write_views(spark, named, out_dir)
 
 
 def write_views(spark: SparkSession, named: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -128,5 +130,3 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime | N
     named = dashboard_views(recent(spark, data_dir), _snapshot(spark, data_dir),
                             tables.window_metrics(spark, data_dir), as_of)
     return write_views(spark, named, new_run_dir(spark, "dashboard"))
-
-

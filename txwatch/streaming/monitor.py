@@ -85,6 +85,10 @@ class Trigger:
         return writer.trigger(processingTime=self.interval)
 
 
+# Lifetime snapshots that stay readable while newer ones arrive.
+SNAPSHOTS_KEPT = 10
+
+
 @dataclass
 class MonitorPaths:
     """Output tables and checkpoints of a monitor under one root folder."""
@@ -126,7 +130,7 @@ def start_lifetime_query(legs: DataFrame, paths: MonitorPaths, trigger: Trigger)
     writer = (
         lifetime_state(legs).writeStream.queryName("lifetime")
         .outputMode("complete")
-        .foreachBatch(sinks.batch_writer(paths.lifetime))
+        .foreachBatch(sinks.batch_writer(paths.lifetime, keep=SNAPSHOTS_KEPT))
         .option("checkpointLocation", paths.checkpoint("lifetime"))
     )
     return trigger.apply(writer).start()
