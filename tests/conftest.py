@@ -38,7 +38,7 @@ def utc(text: str) -> dt.datetime:
 def message(send_id, receive_id, amount, when: str, tx_id, **extra) -> str:
     """A transfer message in the topic's JSON layout (values made up for the tests)."""
     body = {
-        "msg_entity": "bank_x", "app_type": "mobile_app", "send_entity": "bank_x", "receive_entity": "bank_y",
+        "msg_entity": "north_branch", "app_type": "mobile_app", "send_entity": "north_branch", "receive_entity": "bank_y",
         "send_id": send_id, "receive_id": receive_id, "amount": amount, "date": when,
         "tx_type": "transfer", "tx_id": tx_id,
     }
@@ -57,16 +57,16 @@ def records(spark, values, times=None):
 
 # Ten made-up transfers on one morning, with ingested_at equal to event time.
 TEN = [
-    ("t01", "10:00:00", "client_1", "user_a_1", 10.00),
-    ("t02", "10:00:30", "client_1", "user_a_1", 10.00),
-    ("t03", "10:01:00", "client_1", "user_b_1", 10.00),
-    ("t04", "10:02:00", "client_1", "user_b_1", 10.00),
-    ("t05", "10:03:00", "client_1", "client_2", 10.00),
-    ("t06", "10:04:00", "client_2", "user_a_1", 10.00),
-    ("t07", "10:04:50", "client_2", "user_a_1", 10.00),
-    ("t08", "10:04:52", "client_2", "user_b_1", 40.00),
-    ("t09", "10:04:55", "client_1", "user_a_2", 250.00),
-    ("t10", "10:04:55", "client_3", "client_3", 5.00),
+    ("t01", "10:00:00", "buyer_1", "seller_a1", 10.00),
+    ("t02", "10:00:30", "buyer_1", "seller_a1", 10.00),
+    ("t03", "10:01:00", "buyer_1", "seller_b1", 10.00),
+    ("t04", "10:02:00", "buyer_1", "seller_b1", 10.00),
+    ("t05", "10:03:00", "buyer_1", "buyer_2", 10.00),
+    ("t06", "10:04:00", "buyer_2", "seller_a1", 10.00),
+    ("t07", "10:04:50", "buyer_2", "seller_a1", 10.00),
+    ("t08", "10:04:52", "buyer_2", "seller_b1", 40.00),
+    ("t09", "10:04:55", "buyer_1", "seller_a2", 250.00),
+    ("t10", "10:04:55", "buyer_3", "buyer_3", 5.00),
 ]
 
 
@@ -79,5 +79,5 @@ def ten_records(spark):
 
 @pytest.fixture(scope="session")
 def ten_accounts(spark):
-    users = ["client_1", "client_2", "client_3", "user_a_1", "user_a_2", "user_b_1"]
-    return spark.createDataFrame([(u, "bank_x", 100.0) for u in users], schemas.ACCOUNTS)
+    users = ["buyer_1", "buyer_2", "buyer_3", "seller_a1", "seller_a2", "seller_b1"]
+    return spark.createDataFrame([(u, "north_branch", 100.0) for u in users], schemas.ACCOUNTS)

@@ -39,3 +39,11 @@ def test_incremental_merge_equals_recomputation_for_counts_and_totals(spark, dat
                         | (F.abs(F.col("lifetime_total_amount") - F.col("f_lifetime_total_amount")) > 1e-6)
                         | (F.col("lifetime_distinct_counterparties") > F.col("f_lifetime_distinct_counterparties")))
     assert off.count() == 0
+
+
+def test_jobs_on_new_records_skip_old_ones_in_the_scan(spark, data_root):
+    from txwatch.plans import batch, dashboard
+
+    for job in (dashboard.trailing_activity, batch.incremental_lifetime_merge):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().toString()
+        assert "GreaterThan" in plan.split("PushedFilters", 1)[1] and "(timestamp," in plan

@@ -28,14 +28,14 @@ def test_lifetime_metrics(legs):
                                             r["lifetime_total_amount"], r["lifetime_distinct_counterparties"])
            for r in rows}
     assert got == {
-        ("client_1", "sent"): (50.0, 6, 300.0, 4),
-        ("client_2", "received"): (10.0, 1, 10.0, 1),
-        ("client_2", "sent"): (20.0, 3, 60.0, 2),
-        ("client_3", "received"): (5.0, 1, 5.0, 1),
-        ("client_3", "sent"): (5.0, 1, 5.0, 1),
-        ("user_a_1", "received"): (10.0, 4, 40.0, 2),
-        ("user_a_2", "received"): (250.0, 1, 250.0, 1),
-        ("user_b_1", "received"): (20.0, 3, 60.0, 2),
+        ("buyer_1", "sent"): (50.0, 6, 300.0, 4),
+        ("buyer_2", "received"): (10.0, 1, 10.0, 1),
+        ("buyer_2", "sent"): (20.0, 3, 60.0, 2),
+        ("buyer_3", "received"): (5.0, 1, 5.0, 1),
+        ("buyer_3", "sent"): (5.0, 1, 5.0, 1),
+        ("seller_a1", "received"): (10.0, 4, 40.0, 2),
+        ("seller_a2", "received"): (250.0, 1, 250.0, 1),
+        ("seller_b1", "received"): (20.0, 3, 60.0, 2),
     }
     assert {r["processed_at"] for r in rows} == {AS_OF}
 
@@ -88,11 +88,11 @@ def test_empty_slice_kpis_and_fallback(recent):
 
 def test_users_feed_and_top(recent):
     users = views.last_active_users(recent, AS_OF).orderBy("position").collect()
-    assert [r["user_id"] for r in users] == ["client_1", "client_3", "user_a_2", "client_2", "user_b_1", "user_a_1"]
+    assert [r["user_id"] for r in users] == ["buyer_1", "buyer_3", "seller_a2", "buyer_2", "seller_b1", "seller_a1"]
     top = views.top_users_by_volume(views.activity_fallback(recent, AS_OF)).orderBy("position").collect()
     assert [(r["user_id"], r["volume"]) for r in top] == [
-        ("client_1", 250.0), ("user_a_2", 250.0), ("client_2", 50.0), ("user_b_1", 40.0),
-        ("client_3", 10.0), ("user_a_1", 10.0)]
+        ("buyer_1", 250.0), ("seller_a2", 250.0), ("buyer_2", 50.0), ("seller_b1", 40.0),
+        ("buyer_3", 10.0), ("seller_a1", 10.0)]
     feed = views.activity_feed(views.activity_fallback(recent, AS_OF)).orderBy("position").collect()
     assert [(r["tx_id"], r["direction"]) for r in feed[:3]] == [
         ("t09", "received"), ("t09", "sent"), ("t10", "received")]
@@ -108,7 +108,7 @@ def test_scored_feed_against_stored_lifetime(spark, legs, recent):
 
 def test_three_hour_windows_of_one_user(legs):
     rows = sliding.sliding_metrics(legs, config.window_spec("3_hours")).filter(
-        (F.col("user_id") == "client_1") & (F.col("direction") == "sent")).collect()
+        (F.col("user_id") == "buyer_1") & (F.col("direction") == "sent")).collect()
     assert len(rows) == 184
     assert min(r["window_start"] for r in rows) == utc("2026-05-21T07:01:00")
     assert max(r["window_start"] for r in rows) == utc("2026-05-21T10:04:00")
@@ -117,11 +117,11 @@ def test_three_hour_windows_of_one_user(legs):
 
 def test_ledger(legs, ten_records, ten_accounts):
     closing = {r["user_id"]: r["closing_balance"] for r in ledger.closing_balances(legs, ten_accounts).collect()}
-    assert closing == {"client_1": -200.0, "client_2": 50.0, "client_3": 100.0, "user_a_1": 140.0,
-                       "user_a_2": 350.0, "user_b_1": 160.0}
+    assert closing == {"buyer_1": -200.0, "buyer_2": 50.0, "buyer_3": 100.0, "seller_a1": 140.0,
+                       "seller_a2": 350.0, "seller_b1": 160.0}
     balances = ledger.running_balance(legs, ten_accounts)
     unfunded = ledger.insufficient_funds(balances).collect()
-    assert [(r["tx_id"], r["user_id"], r["shortfall"]) for r in unfunded] == [("t09", "client_1", 200.0)]
+    assert [(r["tx_id"], r["user_id"], r["shortfall"]) for r in unfunded] == [("t09", "buyer_1", 200.0)]
     last = {r["user_id"]: r["balance_after"] for r in
             balances.groupBy("user_id").agg(F.max_by("balance_after", "seq").alias("balance_after")).collect()}
     assert last == closing
@@ -179,7 +179,7 @@ def test_amount_equal_to_the_balance_is_funded(spark):
     # 0.3 - 0.1 is slightly less than 0.2 in binary fractions.
     values = [message("payer", "shop", a, f"2026-05-21T10:00:0{i}Z", f"e{i}") for i, a in enumerate([0.1, 0.2])]
     transfers = ingest.valid_transfers(records(spark, values))
-    accounts = spark.createDataFrame([("payer", "bank_x", 0.3)], schemas.ACCOUNTS)
+    accounts = spark.createDataFrame([("payer", "north_branch", 0.3)], schemas.ACCOUNTS)
     balances = ledger.running_balance(ingest.transfer_legs(transfers), accounts)
     assert ledger.insufficient_funds(balances).count() == 0
     assert settlement.settle_with_rejections(transfers, accounts).filter("posted").count() == 2

@@ -67,6 +67,10 @@ def daily_top_users(legs: DataFrame, k: int = config.TOP_USERS) -> DataFrame:
     )
 
 
+# Arrivals of so many seconds are put in order by one task.
+ARRIVAL_CHUNK_SECONDS = 10
+
+
 def late_event_report(legs: DataFrame, spec: config.WindowSpec,
                       delay_seconds: int = config.WATERMARK_DELAY_SECONDS) -> DataFrame:
     """Legs that reach the monitor after a watermark has closed some of their windows.
@@ -79,10 +83,7 @@ def late_event_report(legs: DataFrame, spec: config.WindowSpec,
     event_time) ended at or before that watermark; `closed_windows` counts
     how many of its windows were already closed and so miss it.
     """
-    from txwatch.operators.ledger import DEFAULT_CHUNK_SECONDS
-
-    chunk = DEFAULT_CHUNK_SECONDS
-    rows = legs.withColumn("_chunk", bucket_index(F.col("kafka_ts"), chunk))
+    rows = legs.withColumn("_chunk", bucket_index(F.col("kafka_ts"), ARRIVAL_CHUNK_SECONDS))
     order = [F.col("kafka_ts").asc(), F.col("tx_id").asc_nulls_first(), F.col("direction").asc()]
     chunk_max = rows.groupBy("_chunk").agg(F.max("event_time").alias("_cmax"))
     prev_chunks = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -157,7 +157,7 @@ def incremental_lifetime_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = metrics.latest_lifetime_snapshot(tables.lifetime_snapshots(spark, data_dir))
     row = snap.agg(F.max("processed_at").alias("t")).first()
     cutoff = row["t"] if row and row["t"] is not None else dt.datetime(1970, 1, 1)
-    new = legs(spark, data_dir).filter(F.col("kafka_ts") > F.lit(cutoff).cast("timestamp"))
+    new = legs(spark, data_dir, F.col("timestamp") > F.lit(cutoff).cast("timestamp"))
     as_of = latest_record_time(spark, data_dir)
     return metrics.merge_lifetime(snap.drop("batch_id"), new, as_of)
 

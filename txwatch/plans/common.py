@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.operators import ingest
@@ -20,13 +20,16 @@ def transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.valid_transfers(messages(spark, data_dir))
 
 
-def legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.transfer_legs(transfers(spark, data_dir))
+def legs(spark: SparkSession, data_dir: str, arrived: Column | None = None) -> DataFrame:
+    """Legs of all records, or of those whose `timestamp` meets `arrived`; others are skipped by the scan, unparsed."""
+    if arrived is None:
+        return ingest.transfer_legs(transfers(spark, data_dir))
+    return ingest.transfer_legs(ingest.valid_transfers(messages(spark, data_dir).filter(arrived)))
 
 
-def recent(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent(spark: SparkSession, data_dir: str, arrived: Column | None = None) -> DataFrame:
     """Batch recent legs: ingested_at is the record time."""
-    return ingest.recent_legs(legs(spark, data_dir))
+    return ingest.recent_legs(legs(spark, data_dir, arrived))
 
 
 def stored_legs(spark: SparkSession, data_dir: str) -> DataFrame:

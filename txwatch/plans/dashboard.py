@@ -12,8 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txwatch import config
 from txwatch.operators import metrics, views
 from txwatch.operators.scoring import enrich_lifetime as enrich
+from txwatch.plans import common
 from txwatch.plans.common import latest_record_time, stored_recent as recent
 from txwatch.sources import tables
 from txwatch.storage import new_run_dir
@@ -33,7 +35,10 @@ def the_slice(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = No
 
 
 def trailing_activity(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return views.trailing_activity(recent(spark, data_dir), _as_of(spark, data_dir, as_of))
+    """Legs of the last moments; only their records are read and parsed, and nothing is stored."""
+    as_of = _as_of(spark, data_dir, as_of)
+    start = as_of - dt.timedelta(seconds=config.TRAILING_HORIZON_SECONDS)
+    return views.trailing_activity(common.recent(spark, data_dir, F.col("timestamp").between(start, as_of)), as_of)
 
 
 def activity_fallback(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
