@@ -133,9 +133,13 @@ def _positions(top: DataFrame, order: list[Column], within: list[str] | None = N
     return top.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-def active_user_legs(recent: DataFrame, as_of: dt.datetime, n: int = config.ACTIVE_USERS) -> DataFrame:
-    """All loaded legs of the last active users, of any age."""
-    users = last_active_users(recent, as_of, n).select("user_id")
+def active_user_legs(recent: DataFrame, as_of: dt.datetime, n: int = config.ACTIVE_USERS,
+                     newest: DataFrame | None = None) -> DataFrame:
+    """All loaded legs of the last active users, of any age.
+
+    `newest`, if given, holds the latest of the legs, enough to tell those users.
+    """
+    users = last_active_users(recent if newest is None else newest, as_of, n).select("user_id")
     return loaded_as_of(recent, as_of).join(F.broadcast(users), "user_id", "left_semi")
 
 
@@ -163,9 +167,10 @@ def activity_feed(slice_: DataFrame, n: int = config.FEED_LEGS) -> DataFrame:
 
 def scored_feed(recent: DataFrame, snapshot: DataFrame, as_of: dt.datetime,
                 n: int = config.SCORED_FEED_LEGS, users: int = config.ACTIVE_USERS,
-                high: float = config.HIGH_SCORE, elevated: float = config.ELEVATED_SCORE) -> DataFrame:
+                high: float = config.HIGH_SCORE, elevated: float = config.ELEVATED_SCORE,
+                newest: DataFrame | None = None) -> DataFrame:
     """The n newest legs of the last active users, scored against stored lifetime averages."""
-    legs = active_user_legs(recent, as_of, users)
+    legs = active_user_legs(recent, as_of, users, newest)
     top = _top_n(legs, leg_order(), n)
     enriched = enrich_lifetime(top, snapshot)
     score = scoring.anomaly_score(F.col("amount"), F.col("lifetime_avg_amount"))

@@ -10,12 +10,13 @@ what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch import config
-from txwatch.operators import history, ingest, ledger, metrics, scoring, settlement, sliding
+from txwatch.operators import history, ingest, ledger, metrics, monitor_tables, scoring, settlement, sliding
 from txwatch.plans.common import (
     latest_event_time, latest_record_time, legs, messages, stored_legs, transfers, write_and_read, written,
 )
@@ -188,6 +189,37 @@ def peak_hour_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.peak_hour_volume(transfers(spark, data_dir))
 
 
+def window_baseline_scores(spark: SparkSession, data_dir: str, window_name: str = "7_days") -> DataFrame:
+    """Every leg scored against its user's average in the last stored window that closed before it."""
+    return monitor_tables.window_baseline_scores(
+        stored_legs(spark, data_dir), tables.window_metrics(spark, data_dir), window_name
+    )
+
+
+# Upkeep of the monitor's stored tables.
+
+def reconcile_window_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored windows checked against those of the topic archive; writes each one that differs."""
+    all_legs = stored_legs(spark, data_dir)
+    latest = latest_event_time(all_legs) or dt.datetime(1970, 1, 1)
+    closed_at = latest - dt.timedelta(seconds=config.WATERMARK_DELAY_SECONDS)
+    expected = reduce(DataFrame.unionByName, (
+        sliding.closed_windows(sliding.sliding_metrics(all_legs, spec), closed_at) for spec in config.WINDOW_SPECS.values()
+    ))
+    folder = f"{new_run_dir(spark, 'reconcile')}/differences"
+    return monitor_tables.reconciled(expected, tables.window_metrics(spark, data_dir), folder)
+
+
+def compact_monitor_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored window and lifetime rows rewritten by day without repeats; returns rows found and kept."""
+    out = new_run_dir(spark, "compacted")
+    windows = monitor_tables.compacted(
+        tables.window_metrics(spark, data_dir), F.concat(F.lit("windowed/"), "window_name"), f"{out}/windowed"
+    )
+    lifetime = monitor_tables.compacted(tables.lifetime_snapshots(spark, data_dir), F.lit("lifetime"), f"{out}/lifetime")
+    return windows.unionByName(lifetime)
+
+
 # Ledger.
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,6 +252,11 @@ def settle_with_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.settle_with_rejections(transfers(spark, data_dir), tables.accounts(spark, data_dir))
 
 
+def settlement_rounds_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds the settlement takes until no decision changes, to follow its cost as data grows."""
+    return settlement.settlement_rounds(transfers(spark, data_dir), tables.accounts(spark, data_dir))
+
+
 def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     all_legs = stored_legs(spark, data_dir)
     lifetime = metrics.lifetime_metrics(all_legs, dt.datetime(1970, 1, 1), exact=True)

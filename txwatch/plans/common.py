@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txwatch import config
 from txwatch.operators import ingest
 from txwatch.sources import tables
 from txwatch.storage import written
@@ -48,6 +49,22 @@ def latest_record_time(spark: SparkSession, data_dir: str) -> dt.datetime:
     return row["t"] if row and row["t"] is not None else dt.datetime(1970, 1, 1)
 
 
+def newest_legs(spark: SparkSession, data_dir: str, as_of: dt.datetime, measure: Column, least: int) -> DataFrame:
+    """Recent legs from a time on up to `as_of`, back far enough for the aggregate `measure` to reach `least`.
+
+    Looks back over spans that grow eightfold, until one suffices or the topic's
+    first record is in it. The scan skips older records, and nothing is stored.
+    """
+    first = messages(spark, data_dir).agg(F.min("timestamp").alias("t")).first()["t"]
+    span = dt.timedelta(seconds=config.TRAILING_HORIZON_SECONDS)
+    while True:
+        start = max(as_of - span, first) if first else as_of
+        found = recent(spark, data_dir, F.col("timestamp").between(start, as_of))
+        if first is None or start <= first or found.agg(measure).first()[0] >= least:
+            return found
+        span *= 8
+
+
 def latest_event_time(legs_df: DataFrame) -> dt.datetime | None:
     row = legs_df.agg(F.max("event_time").alias("t")).first()
     return row["t"] if row else None

@@ -16,7 +16,7 @@ from txwatch import config
 from txwatch.operators import metrics, views
 from txwatch.operators.scoring import enrich_lifetime as enrich
 from txwatch.plans import common
-from txwatch.plans.common import latest_record_time, stored_recent as recent
+from txwatch.plans.common import latest_record_time, stored_recent
 from txwatch.sources import tables
 from txwatch.storage import new_run_dir
 from txwatch.streaming import monitor
@@ -30,8 +30,15 @@ def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.latest_lifetime_snapshot(tables.lifetime_snapshots(spark, data_dir)).drop("batch_id")
 
 
+def _newest_users(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> DataFrame:
+    """The latest legs, enough to tell the last active users."""
+    return common.newest_legs(spark, data_dir, as_of, F.count_distinct("user_id"), config.ACTIVE_USERS)
+
+
 def the_slice(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return views.activity_fallback(recent(spark, data_dir), _as_of(spark, data_dir, as_of))
+    as_of = _as_of(spark, data_dir, as_of)
+    newest = common.newest_legs(spark, data_dir, as_of, F.count(F.lit(1)), config.FALLBACK_LEGS)
+    return views.activity_fallback(newest, as_of)
 
 
 def trailing_activity(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -66,16 +73,19 @@ def activity_feed(spark: SparkSession, data_dir: str, as_of: dt.datetime | None
 
 
 def last_active_users(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return views.last_active_users(recent(spark, data_dir), _as_of(spark, data_dir, as_of))
+    as_of = _as_of(spark, data_dir, as_of)
+    return views.last_active_users(_newest_users(spark, data_dir, as_of), as_of)
 
 
 def active_user_legs(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return views.active_user_legs(recent(spark, data_dir), _as_of(spark, data_dir, as_of))
+    as_of = _as_of(spark, data_dir, as_of)
+    newest = _newest_users(spark, data_dir, as_of)
+    return views.active_user_legs(common.recent(spark, data_dir), as_of, newest=newest)
 
 
 def active_user_windows(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return views.active_user_windows(tables.window_metrics(spark, data_dir), recent(spark, data_dir),
-                                     _as_of(spark, data_dir, as_of))
+    as_of = _as_of(spark, data_dir, as_of)
+    return views.active_user_windows(tables.window_metrics(spark, data_dir), _newest_users(spark, data_dir, as_of), as_of)
 
 
 def window_panel(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -84,11 +94,13 @@ def window_panel(spark: SparkSession, data_dir: str, as_of: dt.datetime | None =
 
 def enrich_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent legs with the stored current lifetime metrics of their user and direction."""
-    return enrich(recent(spark, data_dir), _snapshot(spark, data_dir))
+    return enrich(common.recent(spark, data_dir), _snapshot(spark, data_dir))
 
 
 def scored_feed(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return views.scored_feed(recent(spark, data_dir), _snapshot(spark, data_dir), _as_of(spark, data_dir, as_of))
+    as_of = _as_of(spark, data_dir, as_of)
+    newest = _newest_users(spark, data_dir, as_of)
+    return views.scored_feed(common.recent(spark, data_dir), _snapshot(spark, data_dir), as_of, newest=newest)
 
 
 def dashboard_views(recent_df: DataFrame, snapshot: DataFrame, windowed: DataFrame,
@@ -132,6 +144,6 @@ def write_views(spark: SparkSession, named: dict[str, DataFrame], out_dir: str)
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Rebuild every dashboard view from the stored tables as of a moment; returns rows per view."""
     as_of = _as_of(spark, data_dir, as_of)
-    named = dashboard_views(recent(spark, data_dir), _snapshot(spark, data_dir),
+    named = dashboard_views(stored_recent(spark, data_dir), _snapshot(spark, data_dir),
                             tables.window_metrics(spark, data_dir), as_of)
     return write_views(spark, named, new_run_dir(spark, "dashboard"))

@@ -104,6 +104,20 @@ def stream_validated_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_batches(spark, clean, schemas.PARSED).drop("batch_id")
 
 
+def stream_deduplicated_transfers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Clean table of valid transfers without resent messages; the same `root` resumes an earlier run."""
+    root = root or new_run_dir(spark, "deduplicated")
+    monitor.use_rocksdb_state(spark)
+    kept = live.without_resent(_records(spark, data_dir))
+    q = (
+        kept.writeStream.queryName("deduplicated").outputMode("append").format("parquet")
+        .option("path", f"{root}/clean").option("checkpointLocation", f"{root}/checkpoints/clean")
+        .trigger(availableNow=True).start()
+    )
+    monitor.await_all([q])
+    return spark.read.schema(kept.schema).parquet(f"{root}/clean")
+
+
 def stream_trailing_kpis(spark: SparkSession, data_dir: str, bucket_seconds: int = 10) -> DataFrame:
     """Headline figures per ingestion bucket, updated after each batch; returns the current rows."""
     root = new_run_dir(spark, "trailing_kpis")
@@ -112,12 +126,12 @@ def stream_trailing_kpis(spark: SparkSession, data_dir: str, bucket_seconds: int
     state = live.trailing_kpis_state(_records(spark, data_dir), bucket_seconds)
     q = (
         state.writeStream.queryName("trailing_kpis").outputMode("update")
-        .foreachBatch(sinks.batch_writer(table, lambda df, _: live.kpi_rows(df, bucket_seconds)))
+        .foreachBatch(sinks.batch_writer(table))
         .option("checkpointLocation", f"{root}/checkpoints/kpis")
         .trigger(availableNow=True).start()
     )
     monitor.await_all([q])
-    return sinks.read_latest_rows(spark, table, live.TRAILING_KPIS, ["bucket_start"])
+    return live.trailing_kpis(sinks.read_latest_rows(spark, table, live.USER_KPIS, ["bucket_start", "user_id"]))
 
 
 def stream_running_balances(spark: SparkSession, data_dir: str) -> DataFrame:
