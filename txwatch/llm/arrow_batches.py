@@ -43,7 +43,8 @@ def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES)
 
 
 def map_texts(
-    docs: DataFrame, add: Callable[[pa.Array], dict[str, pa.Array]], schema: str, keep_text: bool = False
+    docs: DataFrame, add: Callable[[pa.Array], dict[str, pa.Array]], schema: str, keep_text: bool = False,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns that `add` makes of each slice of `text`; null texts are passed as empty.
 
@@ -55,7 +56,7 @@ def map_texts(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=slice_bytes):
                 columns = {f.name: part.column(f.name) for f in kept}
                 columns |= add(part.column("text").cast(pa.string()).fill_null(""))
                 yield pa.RecordBatch.from_pydict(columns)

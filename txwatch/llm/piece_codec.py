@@ -17,7 +17,9 @@ SPACE = "▁"
 # White space and the word after it. No piece holds a space after another character, so no merge crosses such a cut.
 CHUNK = re.compile(" +[^ ]*")
 # Encoded chunks that a Python worker remembers.
-MEMORY = 600_000
+MEMORY = 400_000
+# Text encoded at once: its chunks and ids take many times its size as Python objects.
+SLICE_BYTES = 1_000_000
 
 
 def model_path(name: str = "piece_bpe_32k.model") -> str:
@@ -97,7 +99,7 @@ class Codec:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), "int32") for chunks in cut]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self.library.decode([x.tolist() for x in ids], num_threads=1) if ids else []
+        return [self.library.decode(x.tolist()) if len(x) else "" for x in ids]
 
 
 def encoded(docs: DataFrame, model_file: str | None = None, keep_text: bool = False) -> DataFrame:
@@ -117,4 +119,4 @@ def encoded(docs: DataFrame, model_file: str | None = None, keep_text: bool = Fa
         values = np.concatenate([np.empty(0, "int32"), *ids])
         return {"ids": pa.ListArray.from_arrays(ends, values), "decoded": pa.array(own.decode(ids), pa.string())}
 
-    return map_texts(docs, add, "ids array<int>, decoded string", keep_text)
+    return map_texts(docs, add, "ids array<int>, decoded string", keep_text, SLICE_BYTES)
