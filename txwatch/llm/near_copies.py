@@ -167,7 +167,7 @@ def _few(rows: DataFrame) -> DataFrame:
 
 
 def _classes(docs: DataFrame, n: int, threshold: float, recall: float) -> DataFrame:
-    """`doc_id`, `text_hash`, `class_id`, `copies` and `links` of each document."""
+    """`doc_id`, `text_hash`, `class_key`, `class_id`, `members` of the class, `copies` and `links` of each document."""
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     signed = written(_signatures(keyed, n, choose_banding(threshold, recall)), "signatures")
     # From here on, equal sets count as one, named by its digest.
@@ -217,39 +217,42 @@ def _classes(docs: DataFrame, n: int, threshold: float, recall: float) -> DataFr
 
     sized = signed.groupBy("grams").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     sized = sized.join(links, "grams", "left").join(roots.withColumnRenamed("node", "grams"), "grams", "left")
-    sized = sized.withColumn("root", F.coalesce("root", "grams"))
-    first = sized.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    named = sized.join(first, "root").select("grams", "class_id", "copies", F.coalesce("links", F.lit(0)).alias("links"))
+    sized = sized.withColumn("class_key", F.coalesce("root", "grams"))
+    whole = sized.groupBy("class_key").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("members"))
+    named = sized.join(whole, "class_key").select(
+        "grams", "class_key", "class_id", "members", "copies", F.coalesce("links", F.lit(0)).alias("links")
+    )
     return signed.select("doc_id", "text_hash", "grams").join(named, "grams")
 
 
 def near_copy_classes(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
-    """One row for each document: `doc_id`, `class_id`, `copies` and `links`.
+    """One row for each document: `doc_id`, `class_id`, `copies`, `links` and `class_key`.
 
     Two texts are linked if their sets of n-grams of words (runs without ASCII
     white space) have a Jaccard similarity of `threshold` or more. `links`
     counts the different sets that a document's own is linked to, `copies` the
     documents with the same set, itself included. `class_id` is the least
-    doc_id that links and copies lead to. Texts of fewer than `n` words have
-    one n-gram; null, empty and blank texts are copies of each other.
+    doc_id that links and copies lead to. Where ids are null or repeated,
+    classes may share it; `class_key`, a digest of n-grams, always tells them
+    apart. Texts of fewer than `n` words have one n-gram; null, empty and blank
+    texts are copies of each other.
 
     Sets meet in buckets of equal MinHash bands, of which there are as many as
     `recall` needs at the threshold; their full sets are then compared. A
     bucket of any size is compared in blocks, and only counts and one link for
     each member leave a comparison, never all pairs.
     """
-    return _classes(docs, n, threshold, recall).select("doc_id", "class_id", "copies", "links")
+    return _classes(docs, n, threshold, recall).select("doc_id", "class_id", "copies", "links", "class_key")
 
 
 def without_near_copies(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """One document of each class of `near_copy_classes` (the least doc_id), with all columns of `docs`."""
     classes = written(_classes(docs, n, threshold, recall), "classes")
-    crowded = classes.groupBy("class_id").agg(F.count("*").alias("members")).filter("members > 1")
-    some = classes.join(crowded, classes.class_id.eqNullSafe(crowded.class_id), "left_semi")
+    some = classes.filter("members > 1")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
     alone = rows.join(_few(some.select("doc_id", "text_hash").distinct()), same, "left_anti")
-    stay = some.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_id", "doc_id")
-    stay = stay.agg(F.min("text_hash").alias("text_hash"))
+    stay = some.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_key", "doc_id")
+    stay = stay.agg(F.min("text_hash").alias("text_hash")).drop("class_key")
     kept = rows.join(_few(stay), same, "left_semi").dropDuplicates(["id", "hash"])
     return alone.union(kept).select("row.*")
