@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 STRETCH = 40
 # Chance of a character without a piece, next to pieces whose chances sum to 1.
 UNKNOWN = 1e-7
+# Sums are rescaled after so many characters, as a few dozen rare ones have a chance below the least double.
+RESCALED = 4
 
 
 def lower_pieces(model_file: str | None = None) -> tuple[str, ...]:
@@ -89,14 +91,21 @@ class Pieces:
         return width, arcs, np.count_nonzero(points, axis=1)
 
 
-def _forward(found: tuple, chances: np.ndarray) -> np.ndarray:
-    """Summed chance of all segmentations up to each place, for each word and language."""
+def _forward(found: tuple, chances: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """Summed chance of all segmentations up to each place, for each word and language, and the scales by place.
+
+    The sums from a place on are divided by its scale, and by those of the places before it.
+    """
     width, arcs, lengths = found
     sums = np.zeros((width + 1, len(lengths), chances.shape[1]))
     sums[0] = 1
+    scales = {}
     for start, end, rows, piece in arcs:
+        if start and start % RESCALED == 0 and start not in scales:
+            scales[start] = np.where(sums[start] > 0, sums[start], 1)  # 0 after a word's end
+            sums[start:] /= scales[start]
         sums[end, rows] += sums[start, rows] * chances[piece]
-    return sums
+    return sums, scales
 
 
 def word_scores(words: list[str], pieces: tuple[str, ...], chances: np.ndarray) -> np.ndarray:
@@ -110,8 +119,9 @@ def word_scores(words: list[str], pieces: tuple[str, ...], chances: np.ndarray)
     for k in range(0, len(parts), 20_000):
         some = parts[k : k + 20_000]
         found = built(Pieces, pieces).arcs([p for _, p in some])
-        sums = _forward(found, chances)[found[2], np.arange(len(some))]
-        np.add.at(total, [i for i, _ in some], np.log(sums))
+        sums, scales = _forward(found, chances)
+        logs = sum(map(np.log, scales.values()), np.log(sums[found[2], np.arange(len(some))]))
+        np.add.at(total, [i for i, _ in some], logs)
     return total
 
 
@@ -121,14 +131,16 @@ def _piece_counts(words: list[str], counts: np.ndarray, pieces: tuple[str, ...],
     for k in range(0, len(words), 20_000):
         found = built(Pieces, pieces).arcs([(SPACE + w)[:STRETCH] for w in words[k : k + 20_000]])
         width, arcs, lengths = found
-        ahead, n = _forward(found, chances), np.arange(len(lengths))
+        (ahead, scales), n = _forward(found, chances), np.arange(len(lengths))
         back = np.zeros_like(ahead)
-        back[lengths, n] = 1
-        share = counts[k : k + 20_000] / ahead[lengths, n]
+        back[lengths, n] = 1 / ahead[lengths, n]
+        share, reach = counts[k : k + 20_000], max(end - start for start, end, _, _ in arcs)
         for start, end, rows, piece in reversed(arcs):
             arc = chances[piece] * back[end, rows]
             back[start, rows] += arc
             np.add.at(uses, piece, share[rows] * ahead[start, rows] * arc)
+            if end == start + 1 and start in scales:  # the last arc from here; those before it cross the scale
+                back[start : start + reach] /= scales[start]
     return uses
 
 
