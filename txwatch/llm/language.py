@@ -108,14 +108,19 @@ def _forward(found: tuple, chances: np.ndarray) -> tuple[np.ndarray, dict[int, n
     return sums, scales
 
 
+def _stretches(words: list[str]) -> list[tuple[int, str]]:
+    """All stretches of all words, each with its word's place, by length."""
+    parts = [(i, (SPACE + w)[k : k + STRETCH]) for i, w in enumerate(words) for k in range(0, len(w) + 1, STRETCH)]
+    return sorted(parts, key=lambda x: len(x[1]))
+
+
 def word_scores(words: list[str], pieces: tuple[str, ...], chances: np.ndarray) -> np.ndarray:
     """Log chance of each word in each language: the forward sum over all its segmentations.
 
     `chances` has a row for each piece and a last one for characters without a piece.
     """
     total = np.zeros((len(words), chances.shape[1]))
-    parts = [(i, (SPACE + w)[k : k + STRETCH]) for i, w in enumerate(words) for k in range(0, len(w) + 1, STRETCH)]
-    parts.sort(key=lambda x: len(x[1]))
+    parts = _stretches(words)
     for k in range(0, len(parts), 20_000):
         some = parts[k : k + 20_000]
         found = built(Pieces, pieces).arcs([p for _, p in some])
@@ -128,13 +133,15 @@ def word_scores(words: list[str], pieces: tuple[str, ...], chances: np.ndarray)
 def _piece_counts(words: list[str], counts: np.ndarray, pieces: tuple[str, ...], chances: np.ndarray) -> np.ndarray:
     """Expected uses of each piece in each language (forward and backward sums)."""
     uses = np.zeros_like(chances)
-    for k in range(0, len(words), 20_000):
-        found = built(Pieces, pieces).arcs([(SPACE + w)[:STRETCH] for w in words[k : k + 20_000]])
+    parts = _stretches(words)
+    for k in range(0, len(parts), 20_000):
+        some = parts[k : k + 20_000]
+        found = built(Pieces, pieces).arcs([p for _, p in some])
         width, arcs, lengths = found
         (ahead, scales), n = _forward(found, chances), np.arange(len(lengths))
         back = np.zeros_like(ahead)
         back[lengths, n] = 1 / ahead[lengths, n]
-        share, reach = counts[k : k + 20_000], max(end - start for start, end, _, _ in arcs)
+        share, reach = counts[[i for i, _ in some]], max(end - start for start, end, _, _ in arcs)
         for start, end, rows, piece in reversed(arcs):
             arc = chances[piece] * back[end, rows]
             back[start, rows] += arc
