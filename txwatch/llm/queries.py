@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.llm import exact_copies, language, language_model, mixing, near_copies, piece_codec, quality, secrets, sharding, simhash
+from txwatch.storage import written
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +94,9 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SimHash fingerprints of every text and of its edited text, and how alike they are."""
-    return simhash.with_edited(documents(spark, data_dir))
+    """SimHash fingerprints of every text and of its edited text, how alike they are, and those near every hundredth id's."""
+    prints = written(simhash.with_edited(documents(spark, data_dir)), "edited")
+    return simhash.with_near(prints, F.col("doc_id") % 100 == 0)
 
 
 def join_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ LANES = 0x0000000100000001
 LONGEST = 12
 # Documents of one stretch of the order, and the most stretches.
 STRETCH_ROWS, MOST_STRETCHES = 2_000, 100_000
+# Bits between near copies: of 91 pairs of texts with a Jaccard similarity of 0.8 or more (word 5-grams), 90 had 12 at most.
+RADIUS = 12
+# So many keys of queries at most are sent to every task; more are joined by shuffle.
+BROADCAST_KEYS = 1_000_000
 
 
 def fingerprints(texts: DataFrame, text: str, keys: list[str]) -> DataFrame:
@@ -67,7 +71,7 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - _distance(a, b) / BITS
 
 
-def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int = 3) -> DataFrame:
+def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All pairs `query`, `fingerprint`, `distance` within `radius` bits, each once.
 
     Both inputs have a column `fingerprint`; repeated and null ones count once
@@ -86,11 +90,26 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
         own = rows.select("fingerprint").distinct().filter("fingerprint is not null")
         return own.select(F.col("fingerprint").alias(name), F.explode(keys).alias("key"))
 
-    pairs = tables(queries, "query").join(tables(fingerprints, "fingerprint"), "key")
+    asked = tables(queries, "query")
+    if asked.count() <= BROADCAST_KEYS:
+        asked = F.broadcast(asked)
+    pairs = tables(fingerprints, "fingerprint").join(asked, "key")
     pairs = pairs.withColumn("distance", _distance(F.col("query"), F.col("fingerprint")))
     return pairs.filter(F.col("distance") <= radius).select("query", "fingerprint", "distance").distinct()
 
 
+def with_near(prints: DataFrame, searched: Column, radius: int = RADIUS) -> DataFrame:
+    """Add `near` to rows with a `fingerprint`: all fingerprints within `radius` bits, nearest first, its own included.
+
+    Each is a struct of `distance` and `fingerprint`. Rows that aren't `searched` have null.
+    """
+    pairs = near_fingerprints(prints.filter(searched), prints, radius)
+    found = pairs.groupBy(F.col("query").alias("fingerprint")).agg(
+        F.sort_array(F.collect_list(F.struct("distance", F.col("fingerprint")))).alias("near")
+    )
+    return prints.join(found, "fingerprint", "left").select(*prints.columns, F.when(searched, F.col("near")).alias("near"))
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add `next_<column>`: the value in the next document by descending `doc_id`; after the last comes the first.
 
