@@ -157,7 +157,7 @@ def _in_order(rows: DataFrame, *first: str) -> DataFrame:
 
 
 def _letter(role: Column, text: Column) -> Column:
-    shown = F.rtrim(text, F.lit(WHITE_SPACE))
+    shown = F.btrim(text, F.lit(WHITE_SPACE))
     initial = F.left(role, F.lit(1))
     letter = F.when(initial.isin("s", "u", "a"), initial).otherwise("x")
     return F.when(shown == "", GONE).when(F.right(shown, F.lit(1)).isin(".", "!", "?"), letter).otherwise(F.upper(letter))

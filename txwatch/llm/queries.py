@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.llm import exact_copies, language, language_model, mixing, near_copies, piece_codec, quality, secrets, sharding, simhash
+from txwatch.llm import chosen_paths, exact_copies, language, language_model, mixing, near_copies, piece_codec, quality, secrets, sharding, simhash
 from txwatch.storage import written
 
 
@@ -104,6 +104,11 @@ def join_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies.near_copy_classes(documents(spark, data_dir))
 
 
+def connect_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component of near copies: word 3-grams, Jaccard similarity 0.85 or more."""
+    return chosen_paths.near_copy_components(documents(spark, data_dir))
+
+
 def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every text under a bigram model of those not held out (CRC-32 of the id, modulo 7)."""
 
