@@ -14,6 +14,7 @@ Every text gets a component: a text, its links, their links and so on.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterable, Iterator
 
@@ -36,6 +37,8 @@ LEAF_SETS = 200
 BLOCK_SETS, BLOCK_BYTES = 1_000, 8_000_000
 # So many sets at most, those with the most copies, are sent to every task.
 FREQUENT_SETS = 5_000
+# So many document ids at most are sent to every task; more are joined by shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def number_of_trees(percent: int, recall: float, levels: int = LAST_LEVEL) -> int:
@@ -54,26 +57,46 @@ def _minwise(grams: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype("uint32").view("int32")
 
 
-def shingle_sets(docs: DataFrame, n: int) -> DataFrame:
-    """Replace `text` by its set of `n`-word shingles in lower case (A-Z only).
+def _name(grams: np.ndarray) -> str:
+    return hashlib.blake2b(grams.tobytes(), digest_size=16).hexdigest()
 
-    Adds `name` (a digest of the set), `size`, `tokens` (minwise) and `shingles`
-    (64-bit hashes). A shorter text has one shingle of all its words; texts
-    without words have none and no tokens.
+
+def _sets(texts: pa.Array, n: int) -> list[np.ndarray]:
+    return near_copies.ngram_sets(pc.ascii_lower(texts), n)
+
+
+def named_sets(docs: DataFrame, n: int) -> DataFrame:
+    """Replace `text` by the `name` (a digest), `size` and minwise `tokens` of its set of `n`-word shingles.
+
+    Letters A-Z count as lower case. A text of fewer words has one shingle of all
+    of them; texts without words have none, and no tokens.
     """
     seeds = np.random.default_rng(12).integers(0, 2**63, TOKENS, "uint64") * np.uint64(2) + np.uint64(1)
 
     def add(texts: pa.Array) -> dict[str, pa.Array]:
-        sets = near_copies.ngram_sets(pc.ascii_lower(texts), n)
+        sets = _sets(texts, n)
         tokens = [_minwise(s, seeds) if len(s) else None for s in sets]
         return {
-            "name": pa.array(map(near_copies._name, sets), pa.string()),
+            "name": pa.array(map(_name, sets), pa.string()),
             "size": pa.array(map(len, sets), pa.int64()),
             "tokens": pa.array(tokens, pa.list_(pa.int32())),
-            "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
         }
 
-    return map_texts(docs, add, "name string, size bigint, tokens array<int>, shingles binary")
+    return map_texts(docs, add, "name string, size bigint, tokens array<int>")
+
+
+def full_sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
+    """`name` and `shingles` (64-bit hashes) of the sets of those documents whose id is in `ids`, each set once."""
+
+    def add(texts: pa.Array) -> dict[str, pa.Array]:
+        sets = _sets(texts, n)
+        return {"name": pa.array(map(_name, sets), pa.string()), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())}
+
+    wanted = written(ids.select(F.col("doc_id").alias("wanted")).distinct(), "wanted")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
+    return map_texts(texts, add, "name string, shingles binary").dropDuplicates(["name"])
 
 
 def _branched(entries: DataFrame, percent: int) -> DataFrame:
@@ -192,15 +215,15 @@ def _across_blocks(split: DataFrame, roots: DataFrame) -> DataFrame:
     return every.unionByName(apart).select("node", "block", "other", "name", "joined").distinct()
 
 
-def _linked(signed: DataFrame, percent: int, recall: float) -> DataFrame:
+def _linked(docs: DataFrame, signed: DataFrame, n: int, percent: int, recall: float) -> DataFrame:
     """`node` (the name of a set) and `root` of all sets with links."""
-    sets = signed.filter("size > 0").groupBy("name").agg(F.first("size").alias("size"), F.first("tokens").alias("tokens"))
+    one = F.min(F.struct("doc_id", "size", "tokens")).alias("one")
+    sets = written(signed.filter("size > 0").groupBy("name").agg(one).select("name", "one.*"), "sets")
     blocks = F.greatest(F.ceil(F.col("sets") / BLOCK_SETS), F.ceil(F.col("total") * 8 / BLOCK_BYTES)).cast("int")
-    leaves = _leaves(written(sets, "sets"), percent, recall).withColumn("blocks", blocks)
+    leaves = _leaves(sets, percent, recall).withColumn("blocks", blocks)
     leaves = leaves.withColumn("block", F.pmod(F.xxhash64("name", F.lit(1)), F.col("blocks")).cast("int"))
     leaves = written(leaves.select("node", "name", "blocks", "block"), "leaves")
-    shingles = signed.select("name", "shingles").join(leaves.select("name").distinct(), "name", "left_semi")
-    shingles = written(shingles.dropDuplicates(["name"]), "shingles")
+    shingles = full_sets(docs, sets.join(leaves, "name", "left_semi"), n)
     within = leaves.select("node", "block", F.lit(0).alias("other"), "name", F.lit(False).alias("joined"))
     links = written(_compared(within, shingles, percent), "links")
     roots = near_copies._components(links)
@@ -231,8 +254,9 @@ def near_copy_components(docs: DataFrame, n: int = 3, percent: int = 85, recall:
     kept only if no document of their component has an id. Repeated rows stay.
     Other columns are ignored; an empty table gives an empty result.
     """
-    signed = written(shingle_sets(docs.select("doc_id", "text"), n), "shingle_sets")
-    roots = written(_linked(signed, percent, recall).withColumnRenamed("node", "name"), "roots")
+    docs = docs.select("doc_id", "text")
+    signed = written(named_sets(docs, n), "named_sets")
+    roots = written(_linked(docs, signed, n, percent, recall).withColumnRenamed("node", "name"), "roots")
     sets = signed.filter("size > 0").groupBy("name").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     sets = written(sets.join(roots, "name", "left").withColumn("root", F.coalesce("root", "name")), "rooted_sets")
     whole = sets.groupBy("root").agg(F.min("least").alias("component_id"))
