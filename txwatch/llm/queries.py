@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.llm import chosen_paths, exact_copies, language, language_model, mixing, near_copies, piece_codec, quality, secrets, sharding, simhash
-from txwatch.storage import written
+from txwatch.llm import chosen_paths, exact_copies, language, language_model, mixing, near_copies, piece_codec, quality, secrets, sharding
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +92,6 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
-def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SimHash fingerprints of every text and of its edited text, how alike they are, and those near every hundredth id's."""
-    prints = written(simhash.with_edited(documents(spark, data_dir)), "edited")
-    return simhash.with_near(prints, F.col("doc_id") % 100 == 0)
-
-
 def join_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near copies: word 5-grams, Jaccard similarity 0.8 or more."""
     return near_copies.near_copy_classes(documents(spark, data_dir))
