@@ -21,6 +21,9 @@ _OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "fa
 # Spellings of infinity that the JSON reader takes but the message format does not.
 FOREIGN_INFINITIES = ("INF", "+INF", "-INF", "+Infinity")
 
+# A number as JSON writes it.
+NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
 # Accepted `date` texts: an ISO date-time with optional fraction and a zone
 # (Z or +hh:mm / -hh:mm), or a bare ISO date meaning midnight UTC.
 DATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
@@ -72,6 +75,19 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     )
 
 
+def as_written(text: Column, field: str, value: Column) -> Column:
+    """The parsed text of a member, or its own spelling if it is a bare number (1.50 stays '1.50').
+
+    The parser gives numbers in its own spelling. The number is looked up in the
+    text once escaped characters are blotted out, so that no string can hold a quoted name.
+    """
+    bare = F.regexp_replace(text, r"\\.", "__")
+    spelled = F.regexp_extract_all(bare, F.lit(rf'"{field}"\s*:\s*({NUMBER})'), F.lit(1))
+    same = F.filter(spelled, lambda s: s.try_cast("double") == value.try_cast("double"))
+    found = F.get(same, F.size(same) - 1)  # of repeated members, the parser takes the last
+    return F.when(value.rlike(rf"^{NUMBER}\z"), F.coalesce(found, value)).otherwise(value)
+
+
 def message_amount(text: Column, amount: Column) -> Column:
     """The parsed amount, or NULL for a text that spells infinity in another way than the format does."""
     foreign = (F.abs(amount) == float("inf")) & F.get_json_object(text, "$.amount").isin(*FOREIGN_INFINITIES)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch import config
+from txwatch.functions.money import total
 from txwatch.functions.timebuckets import bucket_index
 from txwatch.operators.views import bucket_timeline
 
@@ -40,8 +41,8 @@ def direction_totals_by_day(legs: DataFrame, tolerance: float = 0.005) -> DataFr
     per_day = legs.groupBy(_day()).agg(
         F.count(F.when(sent, 1)).alias("sent_legs"),
         F.count(F.when(recv, 1)).alias("received_legs"),
-        F.coalesce(F.sum(F.when(sent, F.col("amount"))), F.lit(0.0)).alias("sent_total"),
-        F.coalesce(F.sum(F.when(recv, F.col("amount"))), F.lit(0.0)).alias("received_total"),
+        total(F.when(sent, F.col("amount"))).alias("sent_total"),
+        total(F.when(recv, F.col("amount"))).alias("received_total"),
     )
     return per_day.select(
         "day", F.col("sent_legs").cast("long"), F.col("received_legs").cast("long"), "sent_total", "received_total",

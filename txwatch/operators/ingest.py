@@ -35,6 +35,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     parsed = records.select("partition", "offset", "timestamp", "value", once)
     is_object = parsing.is_json_object(F.col("_text"), F.col("_m"))
     member = {f: F.col("_m").getField("value").getField(f) for f in schemas.MESSAGE_FIELDS}
+    member = {f: m if f == "amount" else parsing.as_written(F.col("_text"), f, m) for f, m in member.items()}
     member["amount"] = parsing.message_amount(F.col("_text"), member["amount"])
     fields = [F.when(is_object, m).alias(f) for f, m in member.items()]
     out = parsed.select(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch import schemas
+from txwatch.functions.money import total
 
 LIFETIME_COLUMNS = [f.name for f in schemas.LIFETIME.fields]
 KEYS = ["user_id", "direction"]
@@ -43,7 +44,7 @@ def lifetime_metrics(legs: DataFrame, as_of: dt.datetime | Column, exact: bool =
         legs.groupBy(*KEYS)
         .agg(
             F.count(F.lit(1)).alias("lifetime_tx_count"),
-            F.sum("amount").alias("lifetime_total_amount"),
+            total(F.col("amount")).alias("lifetime_total_amount"),
             distinct_counterparties(F.col("counterparty"), exact).cast("long").alias("lifetime_distinct_counterparties"),
         )
         .select(

@@ -175,7 +175,7 @@ def scored_feed(recent: DataFrame, snapshot: DataFrame, as_of: dt.datetime,
     enriched = enrich_lifetime(top, snapshot)
     score = scoring.anomaly_score(F.col("amount"), F.col("lifetime_avg_amount"))
     scored = enriched.withColumn("anomaly_score", score).withColumn(
-        "severity", scoring.severity(F.col("anomaly_score"), high, elevated)
+        "severity", scoring.severity(F.col("amount"), F.col("lifetime_avg_amount"), high, elevated)
     )
     return _positions(scored, leg_order()).select(
         "position", "user_id", "direction", "counterparty", "amount", "event_time", "tx_id",
