@@ -12,7 +12,7 @@ from txwatch import config, schemas
 from txwatch.operators import ingest
 from txwatch.sources import topic
 from txwatch.storage import new_run_dir
-from txwatch.streaming import monitor
+from txwatch.streaming import monitor, panes
 
 
 def _write_batch(folder, index, rows):
@@ -35,7 +35,7 @@ def _local(path):
     return path.removeprefix("file:")
 
 
-def test_late_rows_count_only_in_open_windows(spark):
+def test_late_rows_count_only_in_open_windows(spark, monkeypatch):
     """Amounts are powers of two, so each total shows which rows a window counted."""
     root = new_run_dir(spark, "late_test")
     landing = _local(f"{root}/landing")
@@ -45,10 +45,15 @@ def test_late_rows_count_only_in_open_windows(spark):
             (message("acc_1", "acc_2", float(a), f"2026-05-21T{t}:00Z", f"x{i}{j}"), utc(f"2026-05-21T{t}:00"))
             for j, (t, a) in enumerate(rows)])
     spec = config.WindowSpec("30_minutes", 1800, 600)
+    monkeypatch.setitem(config.WINDOW_SPECS, spec.name, spec)
     legs = monitor.valid_legs(topic.file_stream(spark, landing, max_files_per_trigger=1)).filter(
         F.col("direction") == "sent")
     out = f"{root}/out"
-    q = (monitor.windowed_metrics(legs, spec).writeStream.outputMode("append").format("parquet")
+    added = legs.coalesce(1).writeStream.foreachBatch(panes.pane_writer({spec.name: f"{root}/panes"}))
+    monitor.await_all([added.option("checkpointLocation", f"{root}/added").trigger(availableNow=True).start()])
+    panes.pane_writer({spec.name: f"{root}/panes"})(spark.createDataFrame([], schemas.LEG), 0)  # a replay changes nothing
+    rows = panes.pane_stream(spark, f"{root}/panes", max_files_per_trigger=1)
+    q = (monitor.windowed_metrics(rows, spec).writeStream.outputMode("append").format("parquet")
          .option("path", out).option("checkpointLocation", f"{root}/cp").trigger(availableNow=True).start())
     monitor.await_all([q])
     rows = spark.read.schema(schemas.WINDOWED).parquet(out).orderBy("window.start").collect()

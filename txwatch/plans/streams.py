@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txwatch import config, schemas
+from txwatch import schemas
 from txwatch.operators import ingest, metrics
 from txwatch.sources import publish, tables, topic
 from txwatch.storage import new_run_dir
@@ -51,9 +51,9 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def _one_window_table(spark: SparkSession, data_dir: str, spec: str) -> DataFrame:
     monitor.use_rocksdb_state(spark)
     paths = monitor.MonitorPaths(new_run_dir(spark, f"windowed_{spec}"), (spec,))
-    legs = monitor.valid_legs(_records(spark, data_dir))
-    q = monitor.start_window_query(legs, config.window_spec(spec), paths, monitor.Trigger(available_now=True))
-    monitor.await_all([q])
+    once = monitor.Trigger(available_now=True)
+    monitor.await_all([monitor.pane_output(monitor.valid_legs(_records(spark, data_dir)), paths).start(paths, once)])
+    monitor.await_all([monitor.window_output(spark, spec, paths).start(paths, once)])
     return monitor.read_windowed(spark, paths, spec)
 
 
@@ -78,7 +78,7 @@ def stream_lifetime_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     monitor.use_rocksdb_state(spark)
     paths = monitor.MonitorPaths(new_run_dir(spark, "lifetime"), ())
     legs = monitor.valid_legs(_records(spark, data_dir))
-    monitor.await_all([monitor.start_lifetime_query(legs, paths, monitor.Trigger(available_now=True))])
+    monitor.await_all([monitor.lifetime_output(legs, paths).start(paths, monitor.Trigger(available_now=True))])
     return monitor.read_lifetime(spark, paths)
 
 
@@ -86,7 +86,7 @@ def stream_recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid leg appended with its batch clock; returns the table."""
     paths = monitor.MonitorPaths(new_run_dir(spark, "recent"), ())
     legs = monitor.valid_legs(_records(spark, data_dir))
-    monitor.await_all([monitor.start_recent_query(legs, paths, monitor.Trigger(available_now=True))])
+    monitor.await_all([monitor.recent_output(legs, paths).start(paths, monitor.Trigger(available_now=True))])
     return monitor.read_recent(spark, paths)
 
 

@@ -74,6 +74,12 @@ SLIDING = _schema(
     ("window_name", S),
 )
 
+# Legs of one user, direction and pane, as the monitor passes them to its windows.
+PANE = _schema(
+    ("user_id", S), ("direction", S), ("event_time", TS), ("tx_count", L), ("total_amount", D),
+    ("counterparties", T.BinaryType()),
+)
+
 LIFETIME = _schema(
     ("user_id", S), ("direction", S), ("lifetime_avg_amount", D), ("lifetime_tx_count", L),
     ("lifetime_total_amount", D), ("lifetime_distinct_counterparties", L), ("processed_at", TS),

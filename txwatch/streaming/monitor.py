@@ -4,22 +4,24 @@ One leg stream feeds six queries: four sliding-window tables (closed windows
 appended once under a watermark), the lifetime snapshot (complete state,
 rewritten after each non-empty batch) and the recent-legs table. Each query
 has its own checkpoint, so each resumes its offsets and state on restart and
-commits on its own. Window state lives in RocksDB, off the JVM heap: one leg
-opens up to 180 window rows and each holds a distinct-count sketch.
+commits on its own. Windows add up panes rather than legs (see `panes`). Window
+state lives in RocksDB, off the JVM heap: one pane opens up to 180 window rows
+and each holds a distinct-count sketch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txwatch import config, schemas
 from txwatch.operators import ingest
 from txwatch.operators.metrics import distinct_counterparties
-from txwatch.streaming import sinks
+from txwatch.streaming import panes, sinks
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -38,20 +40,20 @@ def valid_legs(records: DataFrame) -> DataFrame:
     return ingest.transfer_legs(ingest.valid_transfers(records))
 
 
-def windowed_metrics(legs: DataFrame, spec: config.WindowSpec, delay: str = config.WATERMARK_DELAY) -> DataFrame:
-    """Per (user_id, direction, window): figures of the legs, emitted once the watermark closes the window."""
+def windowed_metrics(pane_rows: DataFrame, spec: config.WindowSpec, delay: str = config.WATERMARK_DELAY) -> DataFrame:
+    """Per (user_id, direction, window): figures of the panes, emitted once the watermark closes the window."""
     agg = (
-        legs.withWatermark("event_time", delay)
+        pane_rows.withWatermark("event_time", delay)
         .groupBy("user_id", "direction", F.window("event_time", spec.size, spec.slide).alias("window"))
         .agg(
-            F.avg("amount").alias("avg_amount"),
-            F.count(F.lit(1)).alias("tx_count"),
-            F.sum("amount").alias("total_amount"),
-            distinct_counterparties(F.col("counterparty"), exact=False).alias("distinct_counterparties"),
+            F.sum("tx_count").alias("tx_count"),
+            F.sum("total_amount").alias("total_amount"),
+            F.hll_sketch_estimate(F.hll_union_agg("counterparties")).alias("distinct_counterparties"),
         )
     )
     return agg.select(
-        "user_id", "direction", "window", "avg_amount", "tx_count", "total_amount", "distinct_counterparties",
+        "user_id", "direction", "window", (F.col("total_amount") / F.col("tx_count")).alias("avg_amount"),
+        "tx_count", "total_amount", "distinct_counterparties",
         F.lit(spec.name).alias("window_name"), F.current_timestamp().alias("processed_at"),
     )
 
@@ -67,11 +69,6 @@ def lifetime_state(legs: DataFrame) -> DataFrame:
     return agg.withColumn("processed_at", F.current_timestamp())
 
 
-def recent_transactions(legs: DataFrame) -> DataFrame:
-    """Every leg with its micro-batch clock as ingested_at."""
-    return ingest.recent_legs(legs, F.current_timestamp())
-
-
 @dataclass
 class Trigger:
     """How queries fire: every `interval`, or once over everything available (`available_now`)."""
@@ -111,50 +108,55 @@ class MonitorPaths:
     def legs(self) -> str:
         return f"{self.root}/output/valid_legs"
 
+    def panes(self, name: str) -> str:
+        return f"{self.root}/output/panes/{name}"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
 
-def start_window_query(legs: DataFrame, spec: config.WindowSpec, paths: MonitorPaths, trigger: Trigger,
-                       delay: str = config.WATERMARK_DELAY) -> StreamingQuery:
-    writer = (
-        windowed_metrics(legs, spec, delay).writeStream.queryName(f"windowed_{spec.name}")
-        .outputMode("append").format("parquet")
-        .option("path", paths.windowed(spec.name))
-        .option("checkpointLocation", paths.checkpoint(f"windowed_{spec.name}"))
-    )
-    return trigger.apply(writer).start()
+@dataclass(frozen=True)
+class Output:
+    """One query of the monitor: its rows and the table or function that takes them."""
 
+    name: str
+    rows: DataFrame
+    table: str | None = None
+    write: Callable[[DataFrame, int], None] | None = None
+    mode: str = "append"
 
-def start_lifetime_query(legs: DataFrame, paths: MonitorPaths, trigger: Trigger) -> StreamingQuery:
-    writer = (
-        lifetime_state(legs).writeStream.queryName("lifetime")
-        .outputMode("complete")
-        .foreachBatch(sinks.batch_writer(paths.lifetime, keep=SNAPSHOTS_KEPT))
-        .option("checkpointLocation", paths.checkpoint("lifetime"))
-    )
-    return trigger.apply(writer).start()
+    def start(self, paths: MonitorPaths, trigger: Trigger) -> StreamingQuery:
+        writer = self.rows.writeStream.queryName(self.name).outputMode(self.mode)
+        writer = writer.option("checkpointLocation", paths.checkpoint(self.name))
+        writer = writer.foreachBatch(self.write) if self.write else writer.format("parquet").option("path", self.table)
+        return trigger.apply(writer).start()
 
 
-def start_recent_query(legs: DataFrame, paths: MonitorPaths, trigger: Trigger) -> StreamingQuery:
-    writer = (
-        recent_transactions(legs).writeStream.queryName("recent_transactions")
-        .outputMode("append").format("parquet")
-        .option("path", paths.recent)
-        .option("checkpointLocation", paths.checkpoint("recent_transactions"))
-    )
-    return trigger.apply(writer).start()
+def leg_output(records: DataFrame, paths: MonitorPaths) -> Output:
+    """Valid legs, parsed once for all other outputs."""
+    return Output("valid_legs", valid_legs(records), paths.legs)
 
 
-def start_leg_query(records: DataFrame, paths: MonitorPaths, trigger: Trigger) -> StreamingQuery:
-    """Parse and validate topic records once, appending valid legs to the legs table."""
-    writer = (
-        valid_legs(records).writeStream.queryName("valid_legs")
-        .outputMode("append").format("parquet")
-        .option("path", paths.legs)
-        .option("checkpointLocation", paths.checkpoint("valid_legs"))
-    )
-    return trigger.apply(writer).start()
+def pane_output(legs: DataFrame, paths: MonitorPaths) -> Output:
+    """Legs added up by pane, for the windows of every spec."""
+    return Output("panes", legs, write=panes.pane_writer({name: paths.panes(name) for name in paths.specs}))
+
+
+def window_output(spark: SparkSession, spec: str, paths: MonitorPaths, delay: str = config.WATERMARK_DELAY) -> Output:
+    """Closed windows of one spec."""
+    rows = windowed_metrics(panes.pane_stream(spark, paths.panes(spec)), config.window_spec(spec), delay)
+    return Output(f"windowed_{spec}", rows, paths.windowed(spec))
+
+
+def lifetime_output(legs: DataFrame, paths: MonitorPaths) -> Output:
+    """Snapshots of the all-time figures."""
+    return Output("lifetime", lifetime_state(legs), write=sinks.batch_writer(paths.lifetime, keep=SNAPSHOTS_KEPT), mode="complete")
+
+
+def recent_output(legs: DataFrame, paths: MonitorPaths, ingested_at: Column | None = None) -> Output:
+    """Every leg, stamped with its micro-batch's clock or with `ingested_at`."""
+    rows = ingest.recent_legs(legs, F.current_timestamp() if ingested_at is None else ingested_at)
+    return Output("recent_transactions", rows, paths.recent)
 
 
 def leg_stream(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
@@ -163,28 +165,29 @@ def leg_stream(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
 
 
 def start_monitor(records: DataFrame, paths: MonitorPaths, trigger: Trigger | None = None,
-                  delay: str = config.WATERMARK_DELAY) -> list[StreamingQuery]:
+                  delay: str = config.WATERMARK_DELAY, ingested_at: Column | None = None) -> list[StreamingQuery]:
     """Start the monitor over one stream of topic records.
 
-    One query parses the records and appends valid legs to a legs table; the
-    window, lifetime and recent-legs queries read that table, so each record
-    is parsed once rather than once per output. With an available-now
-    trigger the legs query finishes first and the others then read all of it.
+    One query parses the records and appends valid legs to a legs table; a second
+    adds them up by pane; the others read these two tables. With an available-now
+    trigger each of the first two ends before the next ones start.
     """
     trigger = trigger or Trigger()
     spark = records.sparkSession
     use_rocksdb_state(spark)
     # The consumers need the folder to exist when they start.
     spark.createDataFrame([], schemas.LEG).write.mode("append").parquet(paths.legs)
-    first = start_leg_query(records, paths, trigger)
+    queries = [leg_output(records, paths).start(paths, trigger)]
     if trigger.available_now:
-        await_all([first])
+        await_all(queries)
     legs = leg_stream(spark, paths)
-    queries = [first]
-    queries += [start_window_query(legs, config.window_spec(n), paths, trigger, delay) for n in paths.specs]
-    queries.append(start_lifetime_query(legs, paths, trigger))
-    queries.append(start_recent_query(legs, paths, trigger))
-    return queries
+    if paths.specs:
+        queries.append(pane_output(legs, paths).start(paths, trigger))
+    if trigger.available_now:
+        await_all(queries)
+    outputs = [window_output(spark, name, paths, delay) for name in paths.specs]
+    outputs += [lifetime_output(legs, paths), recent_output(legs, paths, ingested_at)]
+    return queries + [output.start(paths, trigger) for output in outputs]
 
 
 def await_all(queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
