@@ -1,10 +1,14 @@
 """Snapshot tables under replays, and the dashboard over the outputs of a monitor that ran twice."""
 
+import os
+
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.conftest import message, records, utc
-from txwatch import config, schemas
+from txwatch import config, job, schemas
 from txwatch.plans import dashboard
+from txwatch.sources import latest
 from txwatch.storage import new_run_dir
 from txwatch.streaming import monitor, sinks
 
@@ -50,3 +54,46 @@ def test_dashboard_over_monitor_outputs(spark):
     assert counts["scored_feed"] == 18
     panel = spark.read.parquet(f"{root}/views/window_panel")
     assert {r.window_name for r in panel.select("window_name").distinct().collect()} == set(config.WINDOW_SPECS)
+
+
+def test_live_dashboard_scores_against_its_own_figures(spark, tmp_path):
+    # Made-up transfers: one of them twenty times the usual amount.
+    sent = [message("ann", f"shop{i}", 5.0 if i else 100.0, f"2026-06-21T10:00:{i:02d}Z", f"t{i}") for i in range(20)]
+    times = [utc(f"2026-06-21T10:01:{i:02d}") for i in range(20)]
+    records(spark, sent, times).write.parquet(f"{tmp_path}/transfer_messages.parquet")
+    feed = dashboard.live_dashboard(spark, str(tmp_path)).orderBy("position").collect()
+    # Of the 21 accounts, the 20 seen last take part.
+    assert [r.position for r in feed] == list(range(1, 40)) and feed[0].ingested_at == times[-1]
+    usual = (100 + 19 * 5) / 20
+    ann = {r.tx_id: r for r in feed if r.user_id == "ann"}
+    assert ann["t0"].lifetime_avg_amount == usual and ann["t0"].severity == "high" and ann["t1"].severity == "normal"
+    early = dashboard.live_dashboard(spark, str(tmp_path), times[4]).collect()
+    assert len(early) == 10 and {r.lifetime_avg_amount for r in early if r.user_id == "ann"} == {usual}
+
+
+def test_only_the_newest_files_of_nested_tables_are_read(spark, tmp_path):
+    rows = spark.range(8).select("id", F.lit("x").alias("other"))
+    for i, table in enumerate(["3_hours", "7_days", "3_weeks", "3_months"]):
+        for part in range(2):
+            folder = tmp_path / "windowed" / table / f"part{part}"
+            rows.filter(F.col("id") == 2 * i + part).coalesce(1).write.parquet(str(folder))
+            for file in folder.glob("*.parquet"):
+                os.utime(file, (1_700_000_000 + 2 * i + part,) * 2)
+    (tmp_path / "windowed" / "tiny.parquet").write_bytes(b"PAR1")  # made up: too small to hold rows
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    newest = latest.read_latest_output(spark, str(tmp_path / "windowed"), schema, limit_files=3)
+    assert sorted(r.id for r in newest.collect()) == [5, 6, 7] and len(newest.inputFiles()) == 3
+    assert latest.read_latest_output(spark, str(tmp_path / "windowed"), schema).count() == 8
+    assert latest.read_latest_output(spark, str(tmp_path / "missing"), schema, limit_files=3).count() == 0
+
+
+def test_stored_legs_without_an_ingestion_time_take_their_event_time(spark, tmp_path):
+    paths = monitor.MonitorPaths(str(tmp_path))
+    row = ("ann", "sent", "bob", 5.0, utc("2026-06-21T10:00:00"), "t1", None, None, None, None)
+    spark.createDataFrame([row], schemas.RECENT).write.parquet(f"{paths.recent}/day=1")
+    assert monitor.read_recent(spark, paths).first().ingested_at == row[4]
+
+
+def test_settings_come_from_arguments():
+    given = ["--output", "/out", "--topic", "transfers", "--broker", "b:9092", "--trigger", "5 seconds", "--until-end"]
+    assert job.settings_from(given) == job.Settings("/out", "transfers", "b:9092", "5 seconds", until_end=True)

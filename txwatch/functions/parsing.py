@@ -82,10 +82,10 @@ def as_written(text: Column, field: str, value: Column) -> Column:
     text once escaped characters are blotted out, so that no string can hold a quoted name.
     """
     bare = F.regexp_replace(text, r"\\.", "__")
-    spelled = F.regexp_extract_all(bare, F.lit(rf'"{field}"\s*:\s*({NUMBER})'), F.lit(1))
-    same = F.filter(spelled, lambda s: s.try_cast("double") == value.try_cast("double"))
-    found = F.get(same, F.size(same) - 1)  # of repeated members, the parser takes the last
-    return F.when(value.rlike(rf"^{NUMBER}\z"), F.coalesce(found, value)).otherwise(value)
+    # Of repeated members the parser takes the last, as the greedy start of the pattern does.
+    spelled = F.regexp_extract(bare, rf'(?s).*"{field}"\s*:\s*({NUMBER})', 1)
+    same = spelled.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(rf"^{NUMBER}\z") & same, spelled).otherwise(value)
 
 
 def message_amount(text: Column, amount: Column) -> Column:

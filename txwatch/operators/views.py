@@ -22,9 +22,11 @@ from txwatch.functions.timebuckets import bucket_index
 from txwatch.operators.metrics import flatten_window
 from txwatch.operators.scoring import enrich_lifetime
 
+
 def leg_order() -> list[Column]:
-    """Newest legs first; ties by tx_id (NULL first), then direction."""
-    return [F.col("ingested_at").desc(), F.col("tx_id").asc_nulls_first(), F.col("direction").asc()]
+    """Newest legs first; ties by tx_id (NULL first), direction, user, counterparty and amount."""
+    ties = [F.col(c).asc_nulls_first() for c in ("tx_id", "direction", "user_id", "counterparty", "amount")]
+    return [F.col("ingested_at").desc(), *ties]
 
 
 def _ts(value: dt.datetime | Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch import config
-from txwatch.operators import history, ingest, ledger, metrics, monitor_tables, scoring, settlement, sliding
+from txwatch.operators import history, ingest, ledger, metrics, monitor_tables, scoring, settlement, sliding, tracing
 from txwatch.plans.common import (
     latest_event_time, latest_record_time, legs, messages, stored_legs, transfers, write_and_read, written,
 )
@@ -181,6 +181,12 @@ def high_band_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.high_band_users(anomaly_scores(spark, data_dir))
 
 
+def trace_high_transfers(spark: SparkSession, data_dir: str, horizon_seconds: int = tracing.WEEK_SECONDS) -> DataFrame:
+    """Accounts that the money of each transfer scored high could have reached, when and from whom."""
+    valid = written(transfers(spark, data_dir), "transfers")
+    return tracing.traced(valid, tracing.high_transfers(valid), horizon_seconds)
+
+
 def peak_hour_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.peak_hour_flag(transfers(spark, data_dir))
 

@@ -52,17 +52,20 @@ def latest_record_time(spark: SparkSession, data_dir: str) -> dt.datetime:
 def newest_legs(spark: SparkSession, data_dir: str, as_of: dt.datetime, measure: Column, least: int) -> DataFrame:
     """Recent legs from a time on up to `as_of`, back far enough for the aggregate `measure` to reach `least`.
 
-    Looks back over spans that grow eightfold, until one suffices or the topic's
-    first record is in it. The scan skips older records, and nothing is stored.
+    Record times alone, without any parsing, tell when the newest records
+    arrived. Eight times as many follow until they suffice or all were taken.
+    At least the trailing horizon is covered, and nothing is stored.
     """
-    first = messages(spark, data_dir).agg(F.min("timestamp").alias("t")).first()["t"]
-    span = dt.timedelta(seconds=config.TRAILING_HORIZON_SECONDS)
+    times = messages(spark, data_dir).filter(F.col("timestamp") <= as_of).select("timestamp")
+    horizon = as_of - dt.timedelta(seconds=config.TRAILING_HORIZON_SECONDS)
+    wanted = 8 * least
     while True:
-        start = max(as_of - span, first) if first else as_of
-        found = recent(spark, data_dir, F.col("timestamp").between(start, as_of))
-        if first is None or start <= first or found.agg(measure).first()[0] >= least:
+        newest = times.orderBy(F.desc("timestamp")).limit(wanted)
+        start, records = newest.agg(F.min("timestamp"), F.count("*")).first()
+        found = recent(spark, data_dir, F.col("timestamp").between(min(start or horizon, horizon), as_of))
+        if records < wanted or found.agg(measure).first()[0] >= least:
             return found
-        span *= 8
+        wanted *= 8
 
 
 def latest_event_time(legs_df: DataFrame) -> dt.datetime | None:

@@ -12,12 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch import config
+from txwatch import config, job
 from txwatch.operators import metrics, views
 from txwatch.operators.scoring import enrich_lifetime as enrich
 from txwatch.plans import common
 from txwatch.plans.common import latest_record_time, stored_recent
-from txwatch.sources import tables
+from txwatch.sources import tables, topic
 from txwatch.storage import new_run_dir
 from txwatch.streaming import monitor
 
@@ -98,9 +98,12 @@ def enrich_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_feed(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The newest legs of the last active users, scored; older records are neither read nor parsed."""
     as_of = _as_of(spark, data_dir, as_of)
-    newest = _newest_users(spark, data_dir, as_of)
-    return views.scored_feed(common.recent(spark, data_dir), _snapshot(spark, data_dir), as_of, newest=newest)
+    users = [r.user_id for r in views.last_active_users(_newest_users(spark, data_dir, as_of), as_of).collect()]
+    own = F.count_if(F.col("user_id").isin(users))
+    newest = common.newest_legs(spark, data_dir, as_of, own, config.SCORED_FEED_LEGS)
+    return views.scored_feed(newest, _snapshot(spark, data_dir), as_of)
 
 
 def dashboard_views(recent_df: DataFrame, snapshot: DataFrame, windowed: DataFrame,
@@ -147,3 +150,16 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime | N
     named = dashboard_views(stored_recent(spark, data_dir), _snapshot(spark, data_dir),
                             tables.window_metrics(spark, data_dir), as_of)
     return write_views(spark, named, new_run_dir(spark, "dashboard"))
+
+
+def live_dashboard(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Run the monitor to the end of the topic, rebuild every view from what it stored, and return the scored feed.
+
+    Legs are stamped with the time of their record, and `as_of` is by default the
+    latest one stored. They are scored against the monitor's own lifetime figures.
+    """
+    root = new_run_dir(spark, "live_dashboard")
+    paths = job.run(spark, job.Settings(f"{root}/monitor", topic.archive_path(data_dir), until_end=True, record_time=True))
+    as_of = as_of or monitor.read_recent(spark, paths).agg(F.max("ingested_at")).first()[0] or dt.datetime(1970, 1, 1)
+    refresh_from_outputs(spark, paths, as_of, f"{root}/views")
+    return spark.read.parquet(f"{root}/views/scored_feed")

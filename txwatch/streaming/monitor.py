@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txwatch import config, schemas
 from txwatch.operators import ingest
 from txwatch.operators.metrics import distinct_counterparties
+from txwatch.sources import latest
 from txwatch.streaming import panes, sinks
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -216,5 +217,6 @@ def read_lifetime(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
 
 
 def read_recent(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
-    return spark.read.schema(schemas.RECENT).parquet(paths.recent)
-
+    """Stored recent legs; those without an ingestion time take their event time."""
+    legs = latest.read_latest_output(spark, paths.recent, schemas.RECENT)
+    return legs.withColumn("ingested_at", F.coalesce("ingested_at", "event_time"))
