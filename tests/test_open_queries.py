@@ -22,22 +22,25 @@ def test_late_event_report_lists_legs_behind_the_watermark(spark):
     assert all(r["watermark"] == utc("2026-05-21T11:50:00") and r["closed_windows"] == 3 for r in late)
 
 
-def test_incremental_merge_equals_recomputation_for_counts_and_totals(spark, data_root):
+def test_incremental_merges_equal_recomputation(spark, data_root):
     from txwatch.plans import common
 
-    legs = common.legs(spark, f"{data_root}/sf0.001")
-    cut = legs.agg(F.percentile_approx("kafka_ts", 0.5)).first()[0]
-    old = legs.filter(F.col("kafka_ts") <= F.lit(cut))
-    new = legs.filter(F.col("kafka_ts") > F.lit(cut))
+    legs = common.legs(spark, f"{data_root}/sf0.001").cache()
+    cuts = [F.lit(c) for c in legs.agg(F.percentile_approx("kafka_ts", [0.3, 0.6])).first()[0]]
+    parts = [legs.filter(F.col("kafka_ts") <= cuts[0]), legs.filter(F.col("kafka_ts").between(cuts[0], cuts[1]) & (F.col("kafka_ts") > cuts[0])),
+             legs.filter(F.col("kafka_ts") > cuts[1])]
     as_of = utc("2026-05-03T00:00:00")
-    merged = metrics.merge_lifetime(metrics.lifetime_metrics(old, as_of), new, as_of)
+    merged = metrics.with_counterparties(metrics.lifetime_metrics(parts[0], as_of), parts[0])
+    for new in parts[1:]:
+        merged = metrics.merge_lifetime(merged, new, as_of)
     full = metrics.lifetime_metrics(legs, as_of).select([F.col(c).alias(f"f_{c}") for c in metrics.LIFETIME_COLUMNS])
     keys = [merged["user_id"].eqNullSafe(full["f_user_id"]), merged["direction"] == full["f_direction"]]
-    joined = merged.join(full, keys)
+    joined = merged.join(full, keys).cache()
     assert joined.count() == full.count() == merged.count()
+    exact = F.col("f_lifetime_distinct_counterparties")
     off = joined.filter((F.col("lifetime_tx_count") != F.col("f_lifetime_tx_count"))
                         | (F.abs(F.col("lifetime_total_amount") - F.col("f_lifetime_total_amount")) > 1e-6)
-                        | (F.col("lifetime_distinct_counterparties") > F.col("f_lifetime_distinct_counterparties")))
+                        | (F.abs(F.col("lifetime_distinct_counterparties") - exact) > F.greatest(F.lit(1.0), 0.15 * exact)))
     assert off.count() == 0
 
 

@@ -132,3 +132,25 @@ def test_unfunded_alerts_follow_the_ledger(spark, ten_accounts):
     monitor.await_all([q])
     rows = spark.read.parquet(f"{root}/alerts").collect()
     assert [(r["tx_id"], r["shortfall"]) for r in rows] == [("t09", 200.0)]
+
+
+def test_alerts_post_exact_amounts():
+    """Made-up legs of one account over two batches, the last of which empties it."""
+    import pandas as pd
+
+    from txwatch.streaming import funding_state
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def post(amounts):
+        legs = pd.DataFrame({"amount": amounts, "direction": "sent", "event_time": range(len(amounts)), "tx_id": "t", "user_id": "u",
+                             "counterparty": "c", "kafka_ts": 0, "opening_balance": 0.3})
+        return next(funding_state.post_batch(("u",), iter([legs]), state))
+
+    state = State()
+    assert post([0.1]).empty and post([0.2]).empty and state.get == (0.0,)
+    assert post([10.00004]).shortfall.tolist() == [10.00004]

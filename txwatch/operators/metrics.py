@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch import schemas
-from txwatch.functions.money import total
+from txwatch.functions.money import added, total
 
 LIFETIME_COLUMNS = [f.name for f in schemas.LIFETIME.fields]
 KEYS = ["user_id", "direction"]
@@ -99,41 +99,43 @@ def current_window_metrics(windowed: DataFrame) -> DataFrame:
     )
 
 
-def merge_lifetime(
-    stored: DataFrame, new_legs: DataFrame, as_of: dt.datetime | Column, batch_id: int | None = None
-) -> DataFrame:
+def with_counterparties(stored: DataFrame, legs: DataFrame) -> DataFrame:
+    """Add `counterparties`, a sketch of each row's counterparties so far, taken from the `legs` it stands for.
+
+    Needed once for a table stored without sketches; `merge_lifetime` keeps them up to date.
+    """
+    sketches = legs.groupBy(*(F.col(k).alias(f"_{k}") for k in KEYS))
+    sketches = sketches.agg(F.hll_sketch_agg("counterparty", SKETCH_LG_K).alias("counterparties"))
+    return stored.join(sketches, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEYS], "left").drop(*(f"_{k}" for k in KEYS))
+
+
+def merge_lifetime(stored: DataFrame, new_legs: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     """Update stored lifetime rows with newly arrived legs, without rescanning history.
 
-    Counts and totals add exactly. Distinct counterparties cannot be merged
-    from a stored count, so the merged value is a lower bound: the larger of
-    the stored count and the new legs' count (exact when the new legs bring
-    no counterparty seen before, as a stored sketch would give). Keys without
-    new legs keep their stored row.
+    `stored` has a sketch of each row's `counterparties` (see `with_counterparties`);
+    new ones are merged into it, and give the distinct count. Counts and totals
+    add exactly. Keys without new legs keep their stored row.
     """
     stamp = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
     delta = new_legs.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("amount").alias("_t"),
-        F.count_distinct("counterparty").alias("_d"),
-    ).select(*[F.col(k).alias(f"_new_{k}") for k in KEYS], "_n", "_t", "_d")
-    cur = stored.select(*[F.col(k).alias(f"_old_{k}") for k in KEYS], "lifetime_tx_count",
-                        "lifetime_total_amount", "lifetime_distinct_counterparties", "processed_at")
+        F.count(F.lit(1)).alias("_n"), total(F.col("amount")).alias("_t"),
+        F.hll_sketch_agg("counterparty", SKETCH_LG_K).alias("_new"),
+    ).select(*[F.col(k).alias(f"_new_{k}") for k in KEYS], "_n", "_t", "_new")
+    cur = stored.select(*[F.col(k).alias(f"_old_{k}") for k in KEYS], "lifetime_tx_count", "lifetime_total_amount",
+                        "lifetime_distinct_counterparties", "processed_at", "counterparties")
     cond = [F.col(f"_old_{k}").eqNullSafe(F.col(f"_new_{k}")) for k in KEYS]
-    joined = cur.join(delta, cond, "full_outer")
-    key_cols = [F.when(F.col("_n").isNotNull(), F.col(f"_new_{k}")).otherwise(F.col(f"_old_{k}")).alias(k)
-                for k in KEYS]
-    n = F.coalesce(F.col("lifetime_tx_count"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))
-    t = F.coalesce(F.col("lifetime_total_amount"), F.lit(0.0)) + F.coalesce(F.col("_t"), F.lit(0.0))
-    d = F.greatest(F.coalesce(F.col("lifetime_distinct_counterparties"), F.lit(0)), F.coalesce(F.col("_d"), F.lit(0)))
     touched = F.col("_n").isNotNull()
-    out = joined.select(
-        *key_cols,
+    n = F.coalesce("lifetime_tx_count", F.lit(0)) + F.coalesce("_n", F.lit(0))
+    t = added(F.coalesce("lifetime_total_amount", F.lit(0.0)), F.coalesce("_t", F.lit(0.0)))
+    both = F.coalesce(F.hll_union("counterparties", "_new"), "_new", "counterparties")
+    merged = cur.join(delta, cond, "full_outer").withColumn("_both", both)
+    distinct = F.when(touched, F.hll_sketch_estimate("_both")).otherwise(F.col("lifetime_distinct_counterparties"))
+    return merged.select(
+        *(F.when(touched, F.col(f"_new_{k}")).otherwise(F.col(f"_old_{k}")).alias(k) for k in KEYS),
         (t / n).alias("lifetime_avg_amount"),
         n.cast("long").alias("lifetime_tx_count"),
         t.alias("lifetime_total_amount"),
-        d.cast("long").alias("lifetime_distinct_counterparties"),
+        distinct.cast("long").alias("lifetime_distinct_counterparties"),
         F.when(touched, stamp).otherwise(F.col("processed_at")).alias("processed_at"),
+        F.col("_both").alias("counterparties"),
     )
-    if batch_id is not None:
-        out = out.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    return out

@@ -151,16 +151,16 @@ def current_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_lifetime_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold legs that arrived after the stored lifetime table into it.
 
-    The stored table is the newest row per key of lifetime_snapshots; new
-    legs are those whose record time is later than the newest processed_at
-    stored; the merged rows are stamped with the newest record time.
+    The stored table is the newest row per key of lifetime_snapshots, which has no
+    sketches of counterparties yet; they are made once from the legs that had
+    arrived by its newest processed_at. Later legs are the new ones. A table that
+    keeps the column `counterparties` of `merge_lifetime` needs new legs only.
     """
-    snap = metrics.latest_lifetime_snapshot(tables.lifetime_snapshots(spark, data_dir))
-    row = snap.agg(F.max("processed_at").alias("t")).first()
-    cutoff = row["t"] if row and row["t"] is not None else dt.datetime(1970, 1, 1)
-    new = legs(spark, data_dir, F.col("timestamp") > F.lit(cutoff).cast("timestamp"))
-    as_of = latest_record_time(spark, data_dir)
-    return metrics.merge_lifetime(snap.drop("batch_id"), new, as_of)
+    snap = metrics.latest_lifetime_snapshot(tables.lifetime_snapshots(spark, data_dir)).drop("batch_id")
+    cutoff = F.lit(snap.agg(F.max("processed_at")).first()[0] or dt.datetime(1970, 1, 1)).cast("timestamp")
+    stored = metrics.with_counterparties(snap, legs(spark, data_dir, F.col("timestamp") <= cutoff))
+    new = legs(spark, data_dir, F.col("timestamp") > cutoff)
+    return metrics.merge_lifetime(stored, new, latest_record_time(spark, data_dir)).drop("counterparties")
 
 
 # Scoring.
