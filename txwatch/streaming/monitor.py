@@ -143,9 +143,10 @@ def pane_output(legs: DataFrame, paths: MonitorPaths) -> Output:
     return Output("panes", legs, write=panes.pane_writer({name: paths.panes(name) for name in paths.specs}))
 
 
-def window_output(spark: SparkSession, spec: str, paths: MonitorPaths, delay: str = config.WATERMARK_DELAY) -> Output:
+def window_output(spark: SparkSession, spec: str, paths: MonitorPaths, delay: str = config.WATERMARK_DELAY,
+                  files_per_batch: int | None = None) -> Output:
     """Closed windows of one spec."""
-    rows = windowed_metrics(panes.pane_stream(spark, paths.panes(spec)), config.window_spec(spec), delay)
+    rows = windowed_metrics(panes.pane_stream(spark, paths.panes(spec), files_per_batch), config.window_spec(spec), delay)
     return Output(f"windowed_{spec}", rows, paths.windowed(spec))
 
 
@@ -160,9 +161,12 @@ def recent_output(legs: DataFrame, paths: MonitorPaths, ingested_at: Column | No
     return Output("recent_transactions", rows, paths.recent)
 
 
-def leg_stream(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
+def leg_stream(spark: SparkSession, paths: MonitorPaths, files_per_batch: int | None = None) -> DataFrame:
     """The legs table as a stream; it reads only batches its writer has committed."""
-    return spark.readStream.schema(schemas.LEG).parquet(paths.legs)
+    reader = spark.readStream.schema(schemas.LEG)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(paths.legs)
 
 
 def start_monitor(records: DataFrame, paths: MonitorPaths, trigger: Trigger | None = None,
