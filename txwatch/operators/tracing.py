@@ -24,12 +24,13 @@ WEEK_SECONDS = 7 * config.DAY
 
 
 def high_transfers(transfers: DataFrame, high: float = config.HIGH_SCORE) -> DataFrame:
-    """Transfers of `high` times the sender's average amount or more, as the anomaly score of their sent leg has it."""
+    """Transfers of `high` times the sender's average amount or more, with the `anomaly_score` of their sent leg."""
     average = (money.total(F.col("amount")) / F.count("*")).alias("_usual")
     usual = transfers.groupBy(F.col("send_id").alias("_sender")).agg(average)
     scored = transfers.join(usual, F.col("send_id").eqNullSafe(F.col("_sender")))
     is_high = scoring.severity(F.col("amount"), F.col("_usual"), high) == scoring.HIGH
-    return scored.filter(is_high).select(*transfers.columns)
+    score = scoring.anomaly_score(F.col("amount"), F.col("_usual")).alias("anomaly_score")
+    return scored.filter(is_high).select(*transfers.columns, score)
 
 
 def traced(transfers: DataFrame, origins: DataFrame, horizon_seconds: int = WEEK_SECONDS) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch import config
-from txwatch.operators import history, ingest, ledger, metrics, monitor_tables, scoring, settlement, sliding, tracing
+from txwatch.operators import cases, history, ingest, ledger, metrics, monitor_tables, scoring, settlement, sliding, tracing
 from txwatch.plans.common import (
     latest_event_time, latest_record_time, legs, messages, stored_legs, transfers, write_and_read, written,
 )
@@ -187,6 +187,13 @@ def trace_high_transfers(spark: SparkSession, data_dir: str, horizon_seconds: in
     return tracing.traced(valid, tracing.high_transfers(valid), horizon_seconds)
 
 
+def high_transfer_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers scored high, grouped into cases by the accounts they share."""
+    high = tracing.high_transfers(written(transfers(spark, data_dir), "transfers")).select(
+        "partition", "offset", "tx_id", "send_id", "receive_id", "amount", "event_time", "anomaly_score")
+    return cases.transfer_cases(written(high, "high_transfers"))
+
+
 def peak_hour_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.peak_hour_flag(transfers(spark, data_dir))
 
