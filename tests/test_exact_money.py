@@ -64,7 +64,7 @@ def test_days_and_the_whole_ledger_balance(spark):
 
 def test_numbers_in_text_fields_keep_their_spelling(spark):
     body = '{"send_id": %s, "receive_id": "%s", "amount": 5.0, "memo": "%s", "date": "2026-05-21", "tx_id": 7}'
-    cases = [("1.50", "2.50"), ("1e3", "1e3"), ("0.10", "x"), ("-0.0", ""), ("42", "42"), ("12345678901234567890.10", "y")]
+    cases = [("1.50", "2.50"), ("1e3", "1e3"), ("0.10", "x"), ("-0.0", ""), ("42", "42"), ("1.5e-7", "1.5e-7"), ("-2.50", "-"), ("12345678901234567890.10", "y")]
     memo = r'\"send_id\": 1.5 \\' + r"é\"" * 5_000
     values = [body % (number, text, memo) for number, text in cases]
     rows = ingest.parse_messages(records(spark, values)).orderBy("offset").collect()
