@@ -22,8 +22,8 @@ LEG_COLUMNS = [f.name for f in schemas.LEG.fields]
 RECENT_COLUMNS = [f.name for f in schemas.RECENT.fields]
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Parse every record and classify it; keeps `value` and `timestamp` for quarantine.
+def decode_records(records: DataFrame, *others: str) -> DataFrame:
+    """Parse every record and classify it; keeps `value`, `timestamp` and `others` of its columns.
 
     Adds the parsed columns of `parse_messages` plus `outcome`: 'valid',
     'unparseable', 'bad_time' or 'bad_amount' (the first that applies).
@@ -32,14 +32,14 @@ def decode_records(records: DataFrame) -> DataFrame:
     # The parse is the output of a one-row `inline`, so later filters on parsed fields stay above it:
     # pushing a filter through a plain projection would inline (and so repeat) the JSON parse.
     once = F.inline(F.array(F.struct(text.alias("_text"), parsing.parse_message(text).alias("_m"))))
-    parsed = records.select("partition", "offset", "timestamp", "value", once)
+    parsed = records.select("partition", "offset", "timestamp", "value", *others, once)
     is_object = parsing.is_json_object(F.col("_text"), F.col("_m"))
     member = {f: F.col("_m").getField("value").getField(f) for f in schemas.MESSAGE_FIELDS}
     member = {f: m if f == "amount" else parsing.as_written(F.col("_text"), f, m) for f, m in member.items()}
     member["amount"] = parsing.message_amount(F.col("_text"), member["amount"])
     fields = [F.when(is_object, m).alias(f) for f, m in member.items()]
     out = parsed.select(
-        "partition", "offset", "timestamp", "value", is_object.alias("_is_object"), *fields,
+        "partition", "offset", "timestamp", "value", *others, is_object.alias("_is_object"), *fields,
     ).withColumn("kafka_ts", F.col("timestamp")).withColumn("event_time", parsing.event_time(F.col("date")))
     outcome = (
         F.when(~F.col("_is_object"), F.lit(UNPARSEABLE))
@@ -55,10 +55,10 @@ def parse_messages(records: DataFrame) -> DataFrame:
     return decode_records(records).select(*PARSED_COLUMNS)
 
 
-def valid_transfers(records: DataFrame) -> DataFrame:
-    """Parsed records with an event time and a finite positive amount; nothing else is checked."""
-    decoded = decode_records(records)
-    return decoded.filter(F.col("outcome") == VALID).select(*PARSED_COLUMNS)
+def valid_transfers(records: DataFrame, *others: str) -> DataFrame:
+    """Parsed records with an event time and a finite positive amount, and `others` of the record's columns."""
+    decoded = decode_records(records, *others)
+    return decoded.filter(F.col("outcome") == VALID).select(*PARSED_COLUMNS, *others)
 
 
 def rejected_messages(records: DataFrame) -> DataFrame:

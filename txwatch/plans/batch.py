@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch import config
-from txwatch.operators import cases, history, ingest, ledger, metrics, monitor_tables, scoring, settlement, sliding, tracing
+from txwatch.operators import (
+    backtest, bursts, cases, history, ingest, ledger, metrics, monitor_tables, scoring, senders, settlement, sliding, tracing,
+)
 from txwatch.plans.common import (
     latest_event_time, latest_record_time, legs, messages, stored_legs, transfers, write_and_read, written,
 )
@@ -194,6 +196,28 @@ def high_transfer_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.transfer_cases(written(high, "high_transfers"))
 
 
+def activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times in which a user moved at least 5 times the usual total of 3 hours, however small the single transfers."""
+    return bursts.activity_bursts(legs(spark, data_dir))
+
+
+def repaired_sender_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers with a wrong sender id, scored again as their true account's; writes all transfers with true senders."""
+    keyed = ingest.valid_transfers(messages(spark, data_dir), "key")
+    repaired = senders.with_true_sender(keyed, tables.accounts(spark, data_dir)).drop("key")
+    return senders.repaired_scores(written(repaired, "transfers_by_true_sender"))
+
+
+def planted_fraud_backtest(spark: SparkSession, data_dir: str, rate: float = 0.0005, seed: int = 1) -> DataFrame:
+    """Outliers planted among the real transfers, with their scores; writes how many of both each severity band holds."""
+    real = written(transfers(spark, data_dir), "transfers")
+    scored = written(backtest.scored_together(real, backtest.planted_transfers(real, rate, seed)), "scored_with_planted")
+    written(backtest.caught_by_severity(scored), "caught_by_severity")
+    return scored.filter("planted").select(
+        "partition", "offset", "send_id", "receive_id", "event_time", "usual_amount", "amount",
+        "lifetime_avg_amount", "anomaly_score", "severity")
+
+
 def peak_hour_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.peak_hour_flag(transfers(spark, data_dir))
 
