@@ -18,8 +18,10 @@ from txwatch.llm.piece_codec import SPACE, model_path
 from txwatch.storage import written
 
 UNDETERMINED = "und"
-# Longer words are cut into stretches of this many characters, each segmented by itself.
+# Longer words are read in stretches of this many characters; pieces may cross from one into the next.
 STRETCH = 40
+# Numbers held at once while long words are read.
+CELLS = 4_000_000
 # Chance of a character without a piece, next to pieces whose chances sum to 1.
 UNKNOWN = 1e-7
 # Sums are rescaled after so many characters, as a few dozen rare ones have a chance below the least double.
@@ -66,11 +68,12 @@ class Pieces:
         """Width, arcs (start, end, words, pieces) by start, and the length of each word.
 
         A character that no piece of length one covers has an arc with piece -1.
+        Arcs begin in the first `STRETCH` characters.
         """
         width = max(map(len, words))
         points = self._points(words, width)
         arcs = []
-        for start in range(width):
+        for start in range(min(width, STRETCH)):
             rows = np.flatnonzero(points[:, start])
             key = np.zeros(len(rows), "uint64")
             for end in range(start + 1, min(width, start + self.longest) + 1):
@@ -91,14 +94,15 @@ class Pieces:
         return width, arcs, np.count_nonzero(points, axis=1)
 
 
-def _forward(found: tuple, chances: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+def _forward(found: tuple, chances: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     """Summed chance of all segmentations up to each place, for each word and language, and the scales by place.
 
+    `begin` holds the sums at the first places that come from before the word.
     The sums from a place on are divided by its scale, and by those of the places before it.
     """
     width, arcs, lengths = found
-    sums = np.zeros((width + 1, len(lengths), chances.shape[1]))
-    sums[0] = 1
+    sums = np.zeros((width + len(begin) + 1, len(lengths), chances.shape[1]))
+    sums[: len(begin)] = begin
     scales = {}
     for start, end, rows, piece in arcs:
         if start and start % RESCALED == 0 and start not in scales:
@@ -108,10 +112,66 @@ def _forward(found: tuple, chances: np.ndarray) -> tuple[np.ndarray, dict[int, n
     return sums, scales
 
 
-def _stretches(words: list[str]) -> list[tuple[int, str]]:
-    """All stretches of all words, each with its word's place, by length."""
-    parts = [(i, (SPACE + w)[k : k + STRETCH]) for i, w in enumerate(words) for k in range(0, len(w) + 1, STRETCH)]
-    return sorted(parts, key=lambda x: len(x[1]))
+def _crossings(stretches: list[str], pieces: tuple[str, ...], chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chance to get through each stretch, from each place where it may be entered to each place where it may be left.
+
+    Places count from the stretch's begin and from its end, as the piece that
+    crosses into it, or out of it, may end some characters later. Returns an
+    array (stretch, left, entered, language), and the log of its scale.
+    """
+    own, languages = built(Pieces, pieces), chances.shape[1]
+    places = own.longest
+    begin = np.zeros((places, 1, places, languages))
+    begin[range(places), 0, range(places)] = 1
+    found = own.arcs(stretches)
+    sums, scales = _forward(found, np.tile(chances, places), begin.reshape(places, 1, -1))
+    ends = np.minimum(found[2], STRETCH)
+    left = sums[ends[:, None] + np.arange(places), np.arange(len(ends))[:, None]]
+    logs = sum(map(np.log, scales.values())).reshape(-1, 1, places, languages)
+    top = logs.max(axis=2, keepdims=True)
+    return left.reshape(-1, places, places, languages) * np.exp(logs - top), top[:, 0, 0]
+
+
+def _long_word(
+    word: str, pieces: tuple[str, ...], chances: np.ndarray, both_ways: bool = False
+) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+    """Log chance of a word in each language; its stretches; how they are entered and, if `both_ways`, left.
+
+    Both are arrays (place, stretch, language): the share of each place where a
+    stretch is entered, and the chance, up to a factor, of all that follows
+    from each place where it is left.
+    """
+    places, languages = built(Pieces, pieces).longest, chances.shape[1]
+    stretches = [word[k : k + STRETCH + places - 1] for k in range(0, len(word), STRETCH)]
+    stretches[-1] = word[STRETCH * (len(stretches) - 1) :]
+    most = max(1, CELLS // (places * languages * (STRETCH + 2 * places)))
+    entered, left = np.zeros((2, places, len(stretches), languages))
+    state, total = np.zeros((places, languages)), np.zeros(languages)
+    state[0] = 1
+    for low in range(0, len(stretches), most):
+        through, logs = _crossings(stretches[low : low + most], pieces, chances)
+        for i, cross in enumerate(through):
+            entered[:, low + i] = state
+            state = (cross * state).sum(axis=1)
+            size = state.sum(axis=0)
+            state, total = state / size, total + logs[i] + np.log(size)
+    if both_ways:
+        rest = np.zeros((places, languages))
+        rest[0] = 1
+        for low in reversed(range(0, len(stretches), most)):
+            through, _ = _crossings(stretches[low : low + most], pieces, chances)
+            for i in reversed(range(len(through))):
+                left[:, low + i] = rest
+                rest = (through[i] * rest[:, None]).sum(axis=0)
+                rest /= rest.max(axis=0)
+    return total, stretches, entered, left
+
+
+def _by_length(words: list[str]) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
+    """All words with their places, those of one stretch by length, and longer ones."""
+    marked = sorted(((i, SPACE + w) for i, w in enumerate(words)), key=lambda x: len(x[1]))
+    short = sum(len(w) <= STRETCH for _, w in marked)
+    return marked[:short], marked[short:]
 
 
 def word_scores(words: list[str], pieces: tuple[str, ...], chances: np.ndarray) -> np.ndarray:
@@ -120,34 +180,50 @@ def word_scores(words: list[str], pieces: tuple[str, ...], chances: np.ndarray)
     `chances` has a row for each piece and a last one for characters without a piece.
     """
     total = np.zeros((len(words), chances.shape[1]))
-    parts = _stretches(words)
-    for k in range(0, len(parts), 20_000):
-        some = parts[k : k + 20_000]
-        found = built(Pieces, pieces).arcs([p for _, p in some])
-        sums, scales = _forward(found, chances)
-        logs = sum(map(np.log, scales.values()), np.log(sums[found[2], np.arange(len(some))]))
-        np.add.at(total, [i for i, _ in some], logs)
+    short, long = _by_length(words)
+    for k in range(0, len(short), 20_000):
+        some = short[k : k + 20_000]
+        found = built(Pieces, pieces).arcs([w for _, w in some])
+        sums, scales = _forward(found, chances, np.ones((1, 1, 1)))
+        total[[i for i, _ in some]] = sum(map(np.log, scales.values()), np.log(sums[found[2], np.arange(len(some))]))
+    for i, word in long:
+        total[i] = _long_word(word, pieces, chances)[0]
     return total
 
 
+def _add_uses(
+    uses: np.ndarray, words: list[str], share: np.ndarray, pieces: tuple[str, ...], chances: np.ndarray,
+    entered: np.ndarray, left: np.ndarray,
+) -> None:
+    """Add the expected uses of each piece in words, or in stretches of one, by forward and backward sums."""
+    found = built(Pieces, pieces).arcs(words)
+    _, arcs, lengths = found
+    (ahead, scales), n = _forward(found, chances, entered), np.arange(len(lengths))
+    ends = np.minimum(lengths, STRETCH) + np.arange(len(left))[:, None]
+    back = np.zeros_like(ahead)
+    back[ends, n] = left / (ahead[ends, n] * left).sum(axis=0)
+    reach = max(end - start for start, end, _, _ in arcs)
+    for start, end, rows, piece in reversed(arcs):
+        arc = chances[piece] * back[end, rows]
+        back[start, rows] += arc
+        np.add.at(uses, piece, share[rows] * ahead[start, rows] * arc)
+        if end == start + 1 and start in scales:  # the last arc from here; those before it cross the scale
+            back[start : start + reach] /= scales[start]
+
+
 def _piece_counts(words: list[str], counts: np.ndarray, pieces: tuple[str, ...], chances: np.ndarray) -> np.ndarray:
-    """Expected uses of each piece in each language (forward and backward sums)."""
-    uses = np.zeros_like(chances)
-    parts = _stretches(words)
-    for k in range(0, len(parts), 20_000):
-        some = parts[k : k + 20_000]
-        found = built(Pieces, pieces).arcs([p for _, p in some])
-        width, arcs, lengths = found
-        (ahead, scales), n = _forward(found, chances), np.arange(len(lengths))
-        back = np.zeros_like(ahead)
-        back[lengths, n] = 1 / ahead[lengths, n]
-        share, reach = counts[[i for i, _ in some]], max(end - start for start, end, _, _ in arcs)
-        for start, end, rows, piece in reversed(arcs):
-            arc = chances[piece] * back[end, rows]
-            back[start, rows] += arc
-            np.add.at(uses, piece, share[rows] * ahead[start, rows] * arc)
-            if end == start + 1 and start in scales:  # the last arc from here; those before it cross the scale
-                back[start : start + reach] /= scales[start]
+    """Expected uses of each piece in each language."""
+    uses, whole = np.zeros_like(chances), np.ones((1, 1, 1))
+    short, long = _by_length(words)
+    for k in range(0, len(short), 20_000):
+        some = short[k : k + 20_000]
+        _add_uses(uses, [w for _, w in some], counts[[i for i, _ in some]], pieces, chances, whole, whole)
+    for i, word in long:
+        _, stretches, entered, left = _long_word(word, pieces, chances, both_ways=True)
+        for k in range(0, len(stretches), 20_000):
+            some = slice(k, k + 20_000)
+            share = np.broadcast_to(counts[i], (len(stretches[some]), counts.shape[1]))
+            _add_uses(uses, stretches[some], share, pieces, chances, entered[:, some], left[:, some])
     return uses
 
 

@@ -34,7 +34,7 @@ class Codec:
     form a piece, best score first and leftmost first on ties; taking a pair
     merges it and puts its new neighbours on the agenda. Characters without a
     piece end as bytes. Chunks new to the worker are checked against the
-    library in one call a batch, whose ids hold where the two differ.
+    library in one call a batch; a difference is an error.
     """
 
     def __init__(self, model: bytes):
@@ -89,7 +89,7 @@ class Codec:
         for chunk, symbols, expected in zip(new, marked, checked, strict=True):
             ids = self.merge(symbols)
             if chunk != " " and ids != expected:  # the library makes nothing of an empty text
-                ids = expected
+                raise ValueError(f"the agenda encodes {chunk!r} as {ids}, the sentencepiece library as {expected}")
             self.known[chunk] = np.array(ids, "int32").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
