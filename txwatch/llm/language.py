@@ -132,39 +132,55 @@ def _crossings(stretches: list[str], pieces: tuple[str, ...], chances: np.ndarra
     return left.reshape(-1, places, places, languages) * np.exp(logs - top), top[:, 0, 0]
 
 
-def _long_word(
-    word: str, pieces: tuple[str, ...], chances: np.ndarray, both_ways: bool = False
-) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
-    """Log chance of a word in each language; its stretches; how they are entered and, if `both_ways`, left.
+class Stretches(NamedTuple):
+    """Long words in stretches: each one's word and text, and how it is entered and left.
 
     Both are arrays (place, stretch, language): the share of each place where a
     stretch is entered, and the chance, up to a factor, of all that follows
     from each place where it is left.
     """
+
+    word: np.ndarray
+    text: list[str]
+    entered: np.ndarray
+    left: np.ndarray
+
+
+def _long_words(
+    words: list[str], pieces: tuple[str, ...], chances: np.ndarray, both_ways: bool = False
+) -> tuple[np.ndarray, Stretches]:
+    """Log chance of each word in each language, and the words' stretches (`left` is filled if `both_ways`)."""
     places, languages = built(Pieces, pieces).longest, chances.shape[1]
-    stretches = [word[k : k + STRETCH + places - 1] for k in range(0, len(word), STRETCH)]
-    stretches[-1] = word[STRETCH * (len(stretches) - 1) :]
+    word, text = [], []
+    for i, w in enumerate(words):
+        starts = range(0, len(w), STRETCH)
+        word += [i] * len(starts)
+        text += [w[k : k + STRETCH + (places - 1 if k + STRETCH < len(w) else 0)] for k in starts]
     most = max(1, CELLS // (places * languages * (STRETCH + 2 * places)))
-    entered, left = np.zeros((2, places, len(stretches), languages))
-    state, total = np.zeros((places, languages)), np.zeros(languages)
-    state[0] = 1
-    for low in range(0, len(stretches), most):
-        through, logs = _crossings(stretches[low : low + most], pieces, chances)
-        for i, cross in enumerate(through):
-            entered[:, low + i] = state
+    entered, left = np.zeros((2, places, len(text), languages))
+    totals, outside = np.zeros((len(words), languages)), np.zeros((places, languages))
+    outside[0] = 1
+    state, before = outside, -1
+    for low in range(0, len(text), most):
+        through, logs = _crossings(text[low : low + most], pieces, chances)
+        for i, cross in enumerate(through, low):
+            if word[i] != before:
+                state, before = outside, word[i]
+            entered[:, i] = state
             state = (cross * state).sum(axis=1)
             size = state.sum(axis=0)
-            state, total = state / size, total + logs[i] + np.log(size)
-    if both_ways:
-        rest = np.zeros((places, languages))
-        rest[0] = 1
-        for low in reversed(range(0, len(stretches), most)):
-            through, _ = _crossings(stretches[low : low + most], pieces, chances)
-            for i in reversed(range(len(through))):
-                left[:, low + i] = rest
-                rest = (through[i] * rest[:, None]).sum(axis=0)
-                rest /= rest.max(axis=0)
-    return total, stretches, entered, left
+            state = state / size
+            totals[before] += logs[i - low] + np.log(size)
+    before = -1
+    for low in reversed(range(0, len(text), most)) if both_ways else ():
+        through, _ = _crossings(text[low : low + most], pieces, chances)
+        for i in reversed(range(low, low + len(through))):
+            if word[i] != before:
+                state, before = outside, word[i]
+            left[:, i] = state
+            state = (through[i - low] * state[:, None]).sum(axis=0)
+            state = state / state.max(axis=0)
+    return totals, Stretches(np.array(word, int), text, entered, left)
 
 
 def _by_length(words: list[str]) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
@@ -186,8 +202,8 @@ def word_scores(words: list[str], pieces: tuple[str, ...], chances: np.ndarray)
         found = built(Pieces, pieces).arcs([w for _, w in some])
         sums, scales = _forward(found, chances, np.ones((1, 1, 1)))
         total[[i for i, _ in some]] = sum(map(np.log, scales.values()), np.log(sums[found[2], np.arange(len(some))]))
-    for i, word in long:
-        total[i] = _long_word(word, pieces, chances)[0]
+    if long:
+        total[[i for i, _ in long]] = _long_words([w for _, w in long], pieces, chances)[0]
     return total
 
 
@@ -218,12 +234,12 @@ def _piece_counts(words: list[str], counts: np.ndarray, pieces: tuple[str, ...],
     for k in range(0, len(short), 20_000):
         some = short[k : k + 20_000]
         _add_uses(uses, [w for _, w in some], counts[[i for i, _ in some]], pieces, chances, whole, whole)
-    for i, word in long:
-        _, stretches, entered, left = _long_word(word, pieces, chances, both_ways=True)
-        for k in range(0, len(stretches), 20_000):
+    if long:
+        _, parts = _long_words([w for _, w in long], pieces, chances, both_ways=True)
+        share = counts[[i for i, _ in long]][parts.word]
+        for k in range(0, len(share), 20_000):
             some = slice(k, k + 20_000)
-            share = np.broadcast_to(counts[i], (len(stretches[some]), counts.shape[1]))
-            _add_uses(uses, stretches[some], share, pieces, chances, entered[:, some], left[:, some])
+            _add_uses(uses, parts.text[some], share[some], pieces, chances, parts.entered[:, some], parts.left[:, some])
     return uses
 
 
