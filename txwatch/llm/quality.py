@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.llm.arrow_batches import map_texts
+from txwatch.storage import written
 
 # Groups of characters whose share of a text is a feature.
 GROUPS = (
@@ -55,16 +56,16 @@ class QualityModel(NamedTuple):
 def fit(values: np.ndarray, good: np.ndarray, pairs: int = 50_000, seed: int = 11) -> QualityModel:
     """Weights under which good documents outrank bad ones, by logistic loss on feature differences.
 
-    Pairs of a good and a bad document are drawn at random; Newton's method
-    with a small penalty fits the weights. The threshold is the quantile of the
+    Good and bad documents are paired at random, each one about as often as the
+    others of its kind and at least once. Newton's method with a small penalty fits the weights. The threshold is the quantile of the
     scores that equals the share of bad documents. With labels of one kind only
     all weights are 0 and that kind is predicted for every text.
     """
     if good.all() or not good.any():
         return QualityModel(np.zeros(FEATURES), 0.0 if len(good) == 0 or good.all() else np.inf)
     spread = values.std(axis=0) + 1e-9
-    draw = np.random.default_rng(seed)
-    ahead, behind = draw.choice(np.flatnonzero(good), pairs), draw.choice(np.flatnonzero(~good), pairs)
+    draw, pairs = np.random.default_rng(seed), max(pairs, len(good))
+    ahead, behind = (draw.permutation(np.resize(draw.permutation(np.flatnonzero(kind)), pairs)) for kind in (good, ~good))
     apart = (values[ahead] - values[behind]) / spread
     weights = np.zeros(FEATURES)
     for _ in range(20):
@@ -76,20 +77,35 @@ def fit(values: np.ndarray, good: np.ndarray, pairs: int = 50_000, seed: int = 1
     return QualityModel(weights, float(np.quantile(values @ weights, 1 - good.mean())))
 
 
-def learn(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000) -> QualityModel:
-    """Fit on documents (`doc_id`, `text`) with a label (`doc_id`, `quality` 0 or 1).
+def learn(docs: DataFrame, labels: DataFrame, block_labels: int = 20_000) -> QualityModel:
+    """Fit on all documents (`doc_id`, `text`) with a label (`doc_id`, `quality` 0 or 1).
 
-    Reads a sample of about `most_labels` labels, drawn by hash of the id; only
-    the features of these documents reach the driver. Labels that are null or
-    have no document are left out.
+    A hash of the id deals the documents to blocks of about `block_labels`, whose
+    weights are fitted in parallel. The model takes their mean, in which a block counts
+    by its documents of the rarer kind, and the threshold that suits all documents.
+    Labels that are null or have no document are left out.
     """
     known = labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality").distinct()
-    share = most_labels / max(known.count(), 1)
-    drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) / 2**20 < share)
-    rows = with_features(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")).select("features", "quality")
-    table = rows.toArrow()
-    values = np.array(table["features"].to_pylist(), float).reshape(-1, FEATURES)
-    return fit(values, table["quality"].to_numpy() == 1)
+    table = written(with_features(docs.select("doc_id", "text")).join(known, "doc_id"), "quality_features")
+    total, good = table.agg(F.count("*"), F.count_if(F.col("quality") == 1)).first()
+    if good in (0, total):
+        return fit(np.zeros((total and 1, FEATURES)), np.full(total and 1, good > 0))
+
+    def fit_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("doc_id", "ascending"), ("quality", "ascending")])
+        kinds = block["quality"].to_numpy() == 1
+        weights = fit(np.array(block["features"].to_pylist(), float), kinds).weights
+        return pa.table({"rarer": [min(kinds.sum(), (~kinds).sum())], "weights": pa.array([weights], pa.list_(pa.float64()))})
+
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(-(-total // block_labels))).alias("block")
+    blocks = table.groupBy(block).applyInArrow(fit_block, "rarer long, weights array<double>").orderBy("rarer", "weights").toArrow()
+    shares = blocks["rarer"].to_numpy()
+    if not shares.any():  # no block holds both kinds
+        return learn(docs, labels, 2 * block_labels)
+    weights = np.average(np.array(blocks["weights"].to_pylist()), axis=0, weights=shares)
+    products = F.zip_with("features", F.lit(weights.tolist()), lambda value, weight: value * weight)
+    rank = F.aggregate(products, F.lit(0.0), lambda sum_, value: sum_ + value)
+    return QualityModel(weights, table.agg(F.percentile_approx(rank, 1 - good / total, 100_000)).first()[0])
 
 
 def with_features(docs: DataFrame) -> DataFrame:
