@@ -36,3 +36,31 @@ def test_windows_are_listed_by_tasks_for_their_number(spark, legs):
     assert sliding.tasks_for(10, spec.panes) == 1 and sliding.tasks_for(1_000_000, spec.panes) > 40
     assert sliding.tasks_for(10**12, spec.panes) == sliding.MOST_TASKS
     assert sliding.sliding_metrics(legs, spec, tasks=13).rdd.getNumPartitions() == 13
+
+
+def test_runs_of_windows_compare_as_single_ones(spark, legs):
+    """Made-up stored windows: right, miscounted, written twice, never due, and with an odd start or end."""
+    spec, closed_at = config.window_spec("7_days"), legs.agg(F.max("event_time")).first()[0]
+    due = sliding.closed_windows(sliding.sliding_metrics(legs, spec), closed_at)
+    place = F.pmod(F.xxhash64("user_id", "direction", "window_start"), F.lit(12))
+    late = F.when(place == 4, F.expr("interval 1 minute")).otherwise(F.expr("interval 0 minute"))
+    later = F.when(place == 5, F.expr("interval 1 hour")).otherwise(F.expr("interval 0 minute"))
+    stored = due.filter(place < 6).select(
+        F.when(place == 3, "nobody").otherwise(F.col("user_id")).alias("user_id"), "direction",
+        F.named_struct(F.lit("start"), F.col("window_start") + late, F.lit("end"), F.col("window_end") + late + later).alias("window"),
+        "avg_amount", (F.col("tx_count") + (place == 1).cast("int")).alias("tx_count"), "total_amount", "distinct_counterparties",
+        "window_name", F.current_timestamp().alias("processed_at"), F.explode(F.when(place == 2, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))),
+    ).select(*schemas.WINDOWED.fieldNames()).localCheckpoint()
+    keys = monitor_tables.WINDOW_KEYS
+    wanted = due.select(*keys, F.lit(1).alias("due")).unionByName(
+        stored.select("window_name", "user_id", "direction", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")),
+        allowMissingColumns=True).groupBy(*keys).agg(F.max("due").alias("due"), (F.count("*") - F.count("due")).alias("stored_rows"))
+    runs = sliding.closed_runs(legs, spec, closed_at)
+    assert runs.count() < due.count() / 2
+    for expected in (runs, due):
+        found = monitor_tables.compared_windows(expected, stored, tasks=3).localCheckpoint()
+        got = found.select(*keys, F.when(F.col("expected").isNotNull(), 1).alias("due"), "stored_rows")
+        assert got.exceptAll(wanted).isEmpty() and wanted.exceptAll(got).isEmpty()
+        states = {r["state"]: r["count"] for r in found.groupBy("state").count().collect()}
+        assert states["differing"] == due.filter(place == 1).count()
+        assert states["matching"] == due.filter(place.isin(0, 2)).count()
