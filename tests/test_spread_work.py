@@ -64,3 +64,11 @@ def test_runs_of_windows_compare_as_single_ones(spark, legs):
         states = {r["state"]: r["count"] for r in found.groupBy("state").count().collect()}
         assert states["differing"] == due.filter(place == 1).count()
         assert states["matching"] == due.filter(place.isin(0, 2)).count()
+
+
+def test_rows_of_a_batch_stay_where_they_were_read(spark, no_help, tmp_path, capsys):
+    table = str(tmp_path / "table")
+    sinks.write_batch(spark.range(100).selectExpr("cast(id as string) user_id"), table, 0)
+    rows = sinks.read_batches(spark, table, schemas.T.StructType([schemas.T.StructField("user_id", schemas.T.StringType())]))
+    rows.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out and rows.count() == 100
