@@ -72,3 +72,13 @@ def test_rows_of_a_batch_stay_where_they_were_read(spark, no_help, tmp_path, cap
     rows = sinks.read_batches(spark, table, schemas.T.StructType([schemas.T.StructField("user_id", schemas.T.StringType())]))
     rows.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out and rows.count() == 100
+
+
+def test_a_busy_sender_is_spread_over_tasks(spark, no_help):
+    """Made-up transfers, nearly all by one sender whose records have a key."""
+    transfers = spark.range(2_000).select(
+        F.when(F.col("id") % 100 > 0, F.lit(b"busy")).alias("key"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.when(F.col("id") % 100 > 0, "busy").otherwise(" Busy ").alias("send_id"), F.lit(1.0).alias("amount"))
+    found = senders.with_true_sender(transfers, spark.createDataFrame([("busy",)], "user_id string"))
+    tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert found.filter("send_id = 'busy'").count() == sum(tasks) == 2_000 and max(tasks) < 1_000

@@ -31,7 +31,11 @@ def with_true_sender(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     wrong = lost.join(known, F.col("_id") == F.col("user_id"), "left_anti")
     alike = known.groupBy(plain_id(F.col("user_id")).alias("_plain")).agg(F.min("user_id").alias("_account"))
     mended = wrong.join(alike, plain_id(F.col("_id")) == F.col("_plain")).select("_id", "_account")
-    found = named.join(mended, F.col("_key").isNull() & (F.col("send_id") == F.col("_id")), "left")
+    # Only transfers without a key look for their id; all others are spread by their place, not by a busy sender's id.
+    place = F.when(F.col("_key").isNull() & F.col("send_id").isNotNull(), F.lit(-1)).otherwise(F.col("offset"))
+    searching = named.withColumn("_place", place.cast("long"))
+    mended = mended.withColumn("_none", F.lit(-1).cast("long"))
+    found = searching.join(mended, (F.col("_place") == F.col("_none")) & (F.col("send_id") == F.col("_id")), "left")
     return found.withColumn("written_send_id", F.col("send_id")).withColumn(
         "send_id", F.coalesce("_key", "_account", "send_id")).select(*transfers.columns, "written_send_id")
 
