@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txwatch import config, schemas
-from txwatch.operators import bursts, monitor_tables, senders, sliding
+from txwatch.operators import monitor_tables, senders, sliding
 from txwatch.streaming import sinks
 
 
@@ -38,6 +38,12 @@ def test_windows_are_listed_by_tasks_for_their_number(spark, legs):
     assert sliding.sliding_metrics(legs, spec, tasks=13).rdd.getNumPartitions() == 13
 
 
+def test_panes_are_moved_before_they_change_windows(no_help, legs, capsys):
+    sliding.sliding_metrics(legs, config.window_spec("7_days")).explain()
+    plan = capsys.readouterr().out  # the last step comes first
+    assert plan.rindex("Generate inline") < plan.index("Exchange")
+
+
 def test_runs_of_windows_compare_as_single_ones(spark, legs):
     """Made-up stored windows: right, miscounted, written twice, never due, and with an odd start or end."""
     spec, closed_at = config.window_spec("7_days"), legs.agg(F.max("event_time")).first()[0]
