@@ -44,6 +44,12 @@ def test_panes_are_moved_before_they_change_windows(no_help, legs, capsys):
     assert plan.rindex("Generate inline") < plan.index("Exchange")
 
 
+def test_rows_of_windows_are_moved_twice_by_the_tasks_asked_for(no_help, legs, capsys):
+    sliding.sliding_metrics(legs, config.window_spec("3_months"), tasks=13).explain()
+    moves = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert len(moves) == 2 and all(", 13)" in move for move in moves)
+
+
 def test_runs_of_windows_compare_as_single_ones(spark, legs):
     """Made-up stored windows: right, miscounted, written twice, never due, and with an odd start or end."""
     spec, closed_at = config.window_spec("7_days"), legs.agg(F.max("event_time")).first()[0]

@@ -12,19 +12,19 @@ the panes it covers, which a prefix sum over pane-boundary deltas gives:
   first window and removes it after its last, so a counterparty counts once
   per window however often it occurs.
 
-Legs are first reduced to one row per (user, direction, counterparty,
-pane), and lag/lead over the counterparty's panes mark where its runs begin
-and end. These rows are summed per (user, direction, pane) and become deltas
-only where a user's rows have met, so each pane is moved once. A running sum
+Rows are moved twice. First those of a user, direction and counterparty meet:
+they are reduced to one per pane, and lag/lead over the panes mark where the
+counterparty's runs begin and end. Then the rows of a user and direction meet,
+are summed per pane and become deltas. A running sum
 per (user, direction) yields the figures at every change point; the rows between
 change points are produced by `sequence` + `explode`, locally, with no
-further shuffle. The input is read once, every aggregate is partial before
-its shuffle, and a hot account costs at most two rows per pane of the time
-axis in the final running sum, however many legs it holds. Results equal `window()`'s exactly for counts and distinct
+further shuffle. The input is read once, and a hot account costs at most two
+rows per pane of the time axis in the final running sum, however many legs it
+holds. Results equal `window()`'s exactly for counts and distinct
 counts; totals are double sums.
 
-A few panes make very many windows, so the number of tasks of the last step
-follows from the windows to list, not from the bytes it reads (see `tasks_for`).
+A few panes make very many windows, so the number of tasks
+follows from the windows to list, not from the bytes read (see `tasks_for`).
 """
 
 from __future__ import annotations
@@ -52,12 +52,12 @@ def tasks_for(rows: int, windows: int) -> int:
 
 def sliding_metrics(legs: DataFrame, spec: config.WindowSpec, tasks: int | None = None) -> DataFrame:
     """Per (user_id, direction, window) holding a leg: avg, count, total, exact distinct counterparties."""
-    return pane_metrics(_single(legs), spec, tasks=tasks)
+    return pane_metrics(single_panes(legs), spec, tasks=tasks)
 
 
-def _single(legs: DataFrame) -> DataFrame:
+def single_panes(legs: DataFrame) -> DataFrame:
     """Legs in the form of panes that hold one leg each."""
-    return legs.select(*KEYS, "counterparty", "event_time", F.lit(1).alias("tx_count"), F.col("amount").alias("total_amount"))
+    return legs.select(*KEYS, "counterparty", "event_time", F.lit(1).cast("long").alias("tx_count"), F.col("amount").alias("total_amount"))
 
 
 def closed_runs(legs: DataFrame, spec: config.WindowSpec, closed_at: dt.datetime) -> DataFrame:
@@ -67,7 +67,7 @@ def closed_runs(legs: DataFrame, spec: config.WindowSpec, closed_at: dt.datetime
     """
     newest = bucket_index(F.lit(closed_at).cast("timestamp") - F.expr(f"interval '{spec.size}'"), spec.slide_seconds)
     start = F.col("pos") * spec.slide_seconds
-    return window_runs(_single(legs), spec, last=newest).select(
+    return window_runs(single_panes(legs), spec, last=newest).select(
         F.lit(spec.name).alias("window_name"), *KEYS, F.timestamp_seconds(start).alias("window_start"),
         F.timestamp_seconds(start + spec.size_seconds).alias("window_end"),
         F.timestamp_seconds(F.col("until") * spec.slide_seconds).alias("last_start"),
@@ -85,8 +85,11 @@ def window_runs(rows: DataFrame, spec: config.WindowSpec, after: int | None = No
     n = spec.panes
     panes = rows.select(*KEYS, "counterparty", "tx_count", "total_amount", bucket_index(F.col("event_time"), spec.slide_seconds).alias("pane"))
 
-    # Legs reduced to one row per (user, direction, counterparty, pane), partially before the shuffle.
-    fine = panes.groupBy(*KEYS, "counterparty", "pane").agg(
+    def together(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+    # Legs reduced to one row per (user, direction, counterparty, pane).
+    fine = together(panes, *KEYS, "counterparty").groupBy(*KEYS, "counterparty", "pane").agg(
         F.sum("tx_count").alias("cnt"), F.sum("total_amount").alias("amt")
     )
 
@@ -102,13 +105,13 @@ def window_runs(rows: DataFrame, spec: config.WindowSpec, after: int | None = No
         F.when(known & (next_gap.isNull() | (next_gap > n)), 1).otherwise(0).cast("long").alias("run_end"),
     )
 
-    # One row per pane of a user (partially added up before the shuffle); a user's panes then meet in one task.
-    added = marked.groupBy(*KEYS, "pane").agg(*(F.sum(c).alias(c) for c in ("cnt", "amt", "run_start", "run_end")))
-    together = added.repartition(tasks, *KEYS) if tasks else added.repartition(*KEYS)
+    # One row per pane of a user, added up in the task where all of the user's panes meet.
+    added = together(marked, *KEYS).groupBy(*KEYS, "pane").agg(
+        *(F.sum(c).alias(c) for c in ("cnt", "amt", "run_start", "run_end")))
 
     # Each pane adds its figures at the first window covering it and removes them after the last;
     # run starts and ends do the same for the distinct count.
-    deltas = together.select(
+    deltas = added.select(
         *KEYS,
         F.inline(F.array(
             F.struct((F.col("pane") - n + 1).alias("pos"), F.col("cnt").alias("d_cnt"),
