@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txwatch import config, schemas
-from txwatch.operators import monitor_tables, senders, sliding
+from txwatch.operators import bursts, monitor_tables, senders, sliding
 from txwatch.streaming import sinks
 
 
@@ -50,6 +50,12 @@ def test_rows_of_windows_are_moved_twice_by_the_tasks_asked_for(no_help, legs, c
     assert len(moves) == 2 and all(", 13)" in move for move in moves)
 
 
+def test_slides_are_moved_before_they_change_bursts(no_help, legs, capsys):
+    bursts.activity_bursts(legs).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Generate inline") < plan.index("Exchange")
+
+
 def test_runs_of_windows_compare_as_single_ones(spark, legs):
     """Made-up stored windows: right, miscounted, written twice, never due, and with an odd start or end."""
     spec, closed_at = config.window_spec("7_days"), legs.agg(F.max("event_time")).first()[0]

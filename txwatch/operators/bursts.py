@@ -24,27 +24,33 @@ def activity_bursts(legs: DataFrame, spec: config.WindowSpec = config.WINDOW_SPE
 
     Windows are never listed: totals change only where a slide with legs enters
     or leaves, and stay the same for all windows in between. Legs are added up
-    by these places before any user's rows meet, so a user costs at most three
-    rows per slide of time. Totals are exact decimals; those of a user too large
-    for one are scaled down first.
+    by slide before any user's rows meet, so a user costs at most one moved row
+    per slide of time, from which its changes follow where the rows have met.
+    Totals are exact decimals; those of a user too large for one are scaled down first.
     """
     n = spec.panes
     pane = bucket_index(F.col("event_time"), spec.slide_seconds)
-    none = F.lit(None).cast("double")
+    slides = legs.filter("user_id IS NOT NULL").groupBy(*KEYS, pane.alias("pane")).agg(
+        F.count("amount").alias("count"), F.sum(money.money(F.col("amount"))).alias("sum"),
+        money.total(F.col("amount")).alias("total"), F.max("amount").alias("largest"),
+    ).repartition(*KEYS)
 
-    def change(place: Column, sign: int, own: Column) -> Column:
-        return F.struct(place.alias("pos"), F.lit(sign).alias("sign"), own.alias("own"))
+    def change(place: Column, sign: int) -> Column:
+        return F.struct(place.alias("pos"), F.lit(sign).alias("sign"))
 
     # Window i covers the slides i to i + n - 1; the third row stands for the slide itself.
-    changes = F.array(
-        change(pane - n + 1, 1, none), change(pane + 1, -1, none), change(pane, 0, F.col("amount")))
-    placed = legs.filter("user_id IS NOT NULL").select(*KEYS, "amount", F.inline(changes))
+    changes = F.array(change(F.col("pane") - n + 1, 1), change(F.col("pane") + 1, -1), change(F.col("pane"), 0))
+    placed = slides.select("*", F.inline(changes))
+
+    def own(name: str) -> Column:
+        return F.when(F.col("sign") == 0, F.col(name))
+
     points = placed.groupBy(*KEYS, "pos").agg(
-        F.sum("sign").alias("legs"),
-        F.sum(money.money(F.col("amount")) * F.col("sign")).alias("exact"),
-        F.sum(F.col("amount") * F.col("sign")).alias("rough"),
-        F.count("own").alias("own_legs"), money.total(F.col("own")).alias("own_total"),
-        F.sum(money.money(F.col("own"))).alias("own_exact"), F.max("own").alias("own_largest"),
+        F.sum(F.col("count") * F.col("sign")).alias("legs"),
+        F.sum(F.col("sum") * F.col("sign")).alias("exact"),
+        F.sum(F.col("total") * F.col("sign")).alias("rough"),
+        F.coalesce(F.max(own("count")), F.lit(0)).alias("own_legs"), F.coalesce(F.max(own("total")), F.lit(0.0)).alias("own_total"),
+        F.max(own("sum")).alias("own_exact"), F.max(own("largest")).alias("own_largest"),
     )
 
     user = Window.partitionBy(*KEYS)
