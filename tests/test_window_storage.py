@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from txwatch import config
 from txwatch.operators import sliding
+from txwatch.plans.common import write_and_read
 from txwatch.storage import new_run_dir
 
 
-def test_stored_windows_take_few_bytes_each(spark):
+def _windows(spark):
     """Made-up legs of 60 users over 100 days, each in 180 windows."""
     minute = F.pmod(F.xxhash64("id"), F.lit(100 * 24 * 60))
     legs = spark.range(3_000).select(
@@ -17,7 +18,21 @@ def test_stored_windows_take_few_bytes_each(spark):
         F.format_string("user_%d", F.col("id") % 7).alias("counterparty"), (F.col("id") % 500 + 0.25).alias("amount"),
         F.timestamp_seconds(1_770_000_000 + 60 * minute).alias("event_time"),
     )
+    return sliding.sliding_metrics(legs.coalesce(1), config.window_spec("3_hours")).coalesce(1)
+
+
+def _size(folder: str) -> int:
+    return sum(entry.stat().st_size for entry in os.scandir(folder.removeprefix("file:")))
+
+
+def test_stored_windows_take_few_bytes_each(spark):
+    folder = new_run_dir(spark, "window_storage")
+    _windows(spark).write.parquet(folder)
+    assert _size(folder) < 8 * spark.read.parquet(folder).count()
+
+
+def test_window_tables_store_times_as_differences(spark):
     folder = new_run_dir(spark, "window_storage")
-    sliding.sliding_metrics(legs.coalesce(1), config.window_spec("3_hours")).coalesce(1).write.parquet(folder)
-    size = sum(entry.stat().st_size for entry in os.scandir(folder.removeprefix("file:")))
-    assert size < 8 * spark.read.parquet(folder).count()
+    table = write_and_read(_windows(spark), folder, options=sliding.window_storage(config.window_spec("3_hours"), "window_start", "window_end"))
+    assert _size(folder) < table.count()
+    assert table.exceptAll(_windows(spark)).isEmpty()
