@@ -51,9 +51,10 @@ def test_rows_of_windows_are_moved_twice_by_the_tasks_asked_for(no_help, legs, c
 
 
 def test_slides_are_moved_before_they_change_bursts(no_help, legs, capsys):
-    bursts.activity_bursts(legs).explain()
+    bursts.activity_bursts(legs, tasks=13).explain()
     plan = capsys.readouterr().out
     assert plan.rindex("Generate inline") < plan.index("Exchange")
+    assert ", 13)" in plan[plan.index("Exchange"):].splitlines()[0]
 
 
 def test_runs_of_windows_compare_as_single_ones(spark, legs):

@@ -14,7 +14,8 @@ KEYS = ["user_id", "direction"]
 LARGEST_TOTAL = 1e17
 
 
-def activity_bursts(legs: DataFrame, spec: config.WindowSpec = config.WINDOW_SPECS["3_hours"], high: int = 5) -> DataFrame:
+def activity_bursts(legs: DataFrame, spec: config.WindowSpec = config.WINDOW_SPECS["3_hours"], high: int = 5,
+                    tasks: int | None = None) -> DataFrame:
     """Bursts of each user and direction: `burst_start`, `burst_end`, and what their legs add up to.
 
     A sliding window is high if its total is `high` times the average window's
@@ -27,13 +28,15 @@ def activity_bursts(legs: DataFrame, spec: config.WindowSpec = config.WINDOW_SPE
     by slide before any user's rows meet, so a user costs at most one moved row
     per slide of time, from which its changes follow where the rows have met.
     Totals are exact decimals; those of a user too large for one are scaled down first.
+    Users are dealt to so many `tasks`, or to as many as Spark finds fit for the slides.
     """
     n = spec.panes
     pane = bucket_index(F.col("event_time"), spec.slide_seconds)
-    slides = legs.filter("user_id IS NOT NULL").groupBy(*KEYS, pane.alias("pane")).agg(
+    added = legs.filter("user_id IS NOT NULL").groupBy(*KEYS, pane.alias("pane")).agg(
         F.count("amount").alias("count"), F.sum(money.money(F.col("amount"))).alias("sum"),
         money.total(F.col("amount")).alias("total"), F.max("amount").alias("largest"),
-    ).repartition(*KEYS)
+    )
+    slides = added.repartition(tasks, *KEYS) if tasks else added.repartition(*KEYS)
 
     def change(place: Column, sign: int) -> Column:
         return F.struct(place.alias("pos"), F.lit(sign).alias("sign"))
