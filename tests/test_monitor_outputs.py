@@ -1,13 +1,15 @@
 """Snapshot tables under replays, and the dashboard over the outputs of a monitor that ran twice."""
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.conftest import message, records, utc
 from txwatch import config, job, schemas
-from txwatch.plans import dashboard
+from txwatch.plans import dashboard, streams
 from txwatch.sources import latest
 from txwatch.storage import new_run_dir
 from txwatch.streaming import monitor, sinks
@@ -97,3 +99,13 @@ def test_stored_legs_without_an_ingestion_time_take_their_event_time(spark, tmp_
 def test_settings_come_from_arguments():
     given = ["--output", "/out", "--topic", "transfers", "--broker", "b:9092", "--trigger", "5 seconds", "--until-end"]
     assert job.settings_from(given) == job.Settings("/out", "transfers", "b:9092", "5 seconds", until_end=True)
+
+
+def test_leg_tables_are_stored_compactly(spark, tmp_path):
+    """Made-up transfers through the monitor; its tables of legs use a compact format."""
+    sent = [message("ann", "shop", 5.0, f"2026-06-21T10:{i:02d}:00Z", f"t{i}") for i in range(20)]
+    records(spark, sent).write.parquet(f"{tmp_path}/topic")
+    paths = streams.run_monitor(spark, f"{tmp_path}/topic", f"{tmp_path}/monitor", specs=("3_months",))
+    for table in (paths.legs, paths.recent, paths.panes("3_months")):
+        files = [f for f in glob.glob(f"{table}/**/part-*.parquet", recursive=True) if pq.ParquetFile(f).metadata.num_rows]
+        assert files and all(pq.ParquetFile(f).metadata.row_group(0).column(0).compression == "ZSTD" for f in files)
